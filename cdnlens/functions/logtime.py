@@ -24,6 +24,11 @@ _LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 _NTZ_EPOCH = "1970-01-01 00:00:00"
 
 
+def log_time_instant(c: ColumnOrName) -> Column:
+    """The bracketed log time as a timestamp, null when unreadable."""
+    return _parsed_instant(c)
+
+
 def _parsed_instant(c: ColumnOrName) -> Column:
     text = F.regexp_extract(_col(c), _BRACKETED_TIME, 1)
     return F.try_to_timestamp(text, F.lit(_LOG_TIME_PATTERN))

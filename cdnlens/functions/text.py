@@ -63,4 +63,6 @@ def strip_double_quotes(c: ColumnOrName) -> Column:
 
 def strip_outer_quotes(c: ColumnOrName) -> Column:
     """Remove one leading and one trailing double quote, if present."""
-    return F.regexp_replace(_col(c), r'^"|"$', "")
+    value = _col(c)
+    head = F.when(value.startswith('"'), value.substr(F.lit(2), F.length(value))).otherwise(value)
+    return F.when(head.endswith('"'), head.substr(F.lit(1), F.length(head) - 1)).otherwise(head)

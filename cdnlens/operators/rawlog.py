@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cdnlens.functions.logtime import (
     day_key,
     log_time_epoch_ms,
+    log_time_instant,
     log_time_is_readable,
     wall_clock_text,
 )
@@ -45,12 +46,14 @@ def _agent_tokens() -> Column:
     return F.array_join(F.slice(F.col(_T), MIN_TOKENS + 1, rest), " ")
 
 
-def tokenize(lines: DataFrame, column: str = "value") -> DataFrame:
+def tokenize(lines: DataFrame, column: str = "value", fenced: bool = True) -> DataFrame:
     """Add the token array used by every other operator in this module.
 
-    The array is computed once per line even when later filters test it.
+    With ``fenced`` the array is computed once per line even when a filter
+    on it follows directly; projections reuse it without a fence.
     """
-    return evaluate_once(lines.withColumn(_T, split_tokens(F.col(column), " ")))
+    tokens = lines.withColumn(_T, split_tokens(F.col(column), " "))
+    return evaluate_once(tokens) if fenced else tokens
 
 
 def _enough_tokens() -> Column:
@@ -112,7 +115,7 @@ def raw_reject_reason(tz_checked: bool = True) -> Column:
 
 def raw_line_rejects(lines: DataFrame) -> DataFrame:
     """Raw lines that cannot become clean access records, with the reason."""
-    t = tokenize(lines)
+    t = tokenize(lines, fenced=False)
     flagged = evaluate_once(t.select("file", "line_no", "value", raw_reject_reason().alias("reason")))
     return flagged.where(F.col("reason").isNotNull())
 
@@ -145,7 +148,7 @@ def normalize_log_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     staged text keeps the quirks of the format: only the user agent loses
     its commas, keeps its quotes and gains a closing ``)``.
     """
-    t = tokenize(lines)
+    t = tokenize(lines, fenced=False)
     staged = t.select(
         "file",
         "line_no",
@@ -166,15 +169,23 @@ def parse_raw_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     columns followed by ``file``, ``line_no``, ``value``, ``reason`` and
     ``epoch_ms`` (the instant of the log time, 0 when unreadable).
     """
-    t = evaluate_once(tokenize(lines).withColumn("epoch_ms", log_time_epoch_ms(_log_time())))
+    instant = tokenize(lines, fenced=False).withColumn("_instant", log_time_instant(_log_time()))
+    t = instant.withColumn(
+        "epoch_ms", F.coalesce(F.unix_millis("_instant"), F.lit(0).cast("bigint"))
+    )
     time = wall_clock_text(F.col("epoch_ms"), tz)
     ok = _enough_tokens() & is_int64_text(_tok(2)) & is_int64_text(_tok(9))
+    reason = (
+        F.when(~_enough_tokens(), F.lit("too_few_tokens"))
+        .when(~ok, F.lit("bad_integer"))
+        .when(F.col("_instant").isNull(), F.lit("bad_time"))
+    )
     records = t.select(
         F.col("epoch_ms"),
         F.col("file"),
         F.col("line_no"),
         F.col("value"),
-        raw_reject_reason().alias("reason"),
+        reason.alias("reason"),
         _tok(0).alias("ip"),
         F.lit("-").alias("city"),
         _tok(1).alias("hit"),
