@@ -81,6 +81,11 @@ def parse_fused_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(typed.select(*ACCESS_LOG_COLUMNS, "file", "line_no", "value", "reason"))
 
 
+def fatal_fused_lines(lines: DataFrame) -> DataFrame:
+    """Staged lines the parser rejects, with their reason (no typed columns)."""
+    return flag_malformed_records(lines).where(is_fatal_fused_reason(F.col("reason")))
+
+
 def flag_malformed_records(lines: DataFrame) -> DataFrame:
     """Staged lines with a reason: rejected (fatal) or accepted with a warning."""
     s = split_fields(lines)

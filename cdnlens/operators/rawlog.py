@@ -208,5 +208,23 @@ def parse_raw_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 FATAL_RAW_REASONS = ("too_few_tokens", "bad_integer")
 
 
+def short_raw_lines(lines: DataFrame) -> DataFrame:
+    """Lines too short to stage (``too_few_tokens``), with their reason."""
+    t = tokenize(lines)
+    return t.where(~_enough_tokens()).select(
+        "file", "line_no", "value", F.lit("too_few_tokens").alias("reason")
+    )
+
+
+def fatal_raw_lines(lines: DataFrame) -> DataFrame:
+    """Lines the direct route rejects (``too_few_tokens``, ``bad_integer``),
+    with their reason: a light pass that skips the time parse."""
+    t = tokenize(lines, fenced=False)
+    flagged = evaluate_once(
+        t.select("file", "line_no", "value", raw_reject_reason(tz_checked=False).alias("reason"))
+    )
+    return flagged.where(F.col("reason").isNotNull())
+
+
 def is_fatal_raw_reason(reason: Column) -> Column:
     return reason.isin(*FATAL_RAW_REASONS)

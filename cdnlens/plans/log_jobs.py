@@ -113,7 +113,9 @@ def accepted_raw_records(lines: DataFrame, on_error: str = "quarantine", tz: str
 
     Returns ``(records, rejects)``; ``rejects`` is None with ``on_error='fail'``,
     in which case reading ``records`` stops at the first rejected line.
-    Lines with an unreadable time are kept (time at the epoch).
+    Lines with an unreadable time are kept (time at the epoch). The rejects
+    plan only splits and checks the integers, so writing both outputs costs
+    one full parse and one light pass.
     """
     check_on_error(on_error)
     parsed = RL.parse_raw_lines(lines, tz)
@@ -122,8 +124,7 @@ def accepted_raw_records(lines: DataFrame, on_error: str = "quarantine", tz: str
         checked = fail_on_reason(parsed, F.when(fatal, F.col("reason")), "raw log line")
         return checked.select(*ACCESS_LOG_COLUMNS), None
     records = parsed.where(~fatal | F.col("reason").isNull()).select(*ACCESS_LOG_COLUMNS)
-    rejects = parsed.where(fatal).select(*REJECT_COLUMNS)
-    return records, rejects
+    return records, RL.fatal_raw_lines(lines).select(*REJECT_COLUMNS)
 
 
 def parse_raw_logs(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -203,10 +204,7 @@ def write_staged_text(
         return
     write_text(staged.where(F.col("reason").isNull()), target)
     if quarantine is not None:
-        rejects = staged.where(F.col("reason").isNotNull()).select(
-            "file", "line_no", F.col("raw").alias("value"), "reason"
-        )
-        rejects.write.mode("overwrite").parquet(quarantine)
+        RL.short_raw_lines(lines).write.mode("overwrite").parquet(quarantine)
 
 
 def normalize_log_lines(
@@ -240,8 +238,7 @@ def accepted_fused_records(lines: DataFrame, on_error: str = "quarantine"):
         checked = fail_on_reason(parsed, F.when(fatal, F.col("reason")), "staged log line")
         return checked.select(*ACCESS_LOG_COLUMNS), None
     records = parsed.where(~fatal | F.col("reason").isNull()).select(*ACCESS_LOG_COLUMNS)
-    rejects = parsed.where(fatal).select(*REJECT_COLUMNS)
-    return records, rejects
+    return records, FU.fatal_fused_lines(lines).select(*REJECT_COLUMNS)
 
 
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
