@@ -9,6 +9,8 @@ of this format would see them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ def _f(i: int) -> Column:
 
 
 def split_fields(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Add the field array, computed once per line even when filters test it."""
-    return evaluate_once(lines.withColumn(_F, split_tokens(F.col(column), ",")))
+    """Add the field array; projections reuse it without computing it again."""
+    return lines.withColumn(_F, split_tokens(F.col(column), ","))
 
 
 def fused_reason() -> Column:
@@ -51,34 +53,37 @@ def is_fatal_fused_reason(reason: Column) -> Column:
     return reason.isin(*FATAL_FUSED_REASONS)
 
 
-def parse_fused_lines(lines: DataFrame) -> DataFrame:
+def parse_fused_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Split staged lines into the access columns plus ``file, line_no, value, reason``.
 
     Rows whose reason is fatal carry nulls in the typed columns; fields
-    beyond the eleventh are ignored.
+    beyond the eleventh are ignored. ``columns`` picks fewer outputs, so
+    only those are computed and read.
     """
+    columns = list(columns) if columns is not None else [
+        *ACCESS_LOG_COLUMNS, "file", "line_no", "value", "reason"
+    ]
     s = split_fields(lines)
-    reason = fused_reason()
-    typed = s.select(
-        "file",
-        "line_no",
-        "value",
-        reason.alias("reason"),
-        _f(0).alias("ip"),
-        F.lit("-").alias("city"),
-        _f(1).alias("hit"),
-        _f(2).try_cast("bigint").alias("responseTime"),
-        _f(3).alias("time"),
-        day_key(_f(3)).alias("day"),
-        _f(4).alias("method"),
-        _f(5).alias("url"),
-        _f(6).alias("protocol"),
-        _f(7).alias("status"),
-        _f(8).try_cast("bigint").alias("size"),
-        _f(9).alias("referer"),
-        _f(10).alias("ua"),
-    )
-    return evaluate_once(typed.select(*ACCESS_LOG_COLUMNS, "file", "line_no", "value", "reason"))
+    exprs = {
+        "ip": _f(0),
+        "city": F.lit("-"),
+        "hit": _f(1),
+        "responseTime": _f(2).try_cast("bigint"),
+        "time": _f(3),
+        "day": day_key(_f(3)),
+        "method": _f(4),
+        "url": _f(5),
+        "protocol": _f(6),
+        "status": _f(7),
+        "size": _f(8).try_cast("bigint"),
+        "referer": _f(9),
+        "ua": _f(10),
+        "file": F.col("file"),
+        "line_no": F.col("line_no"),
+        "value": F.col("value"),
+        "reason": fused_reason(),
+    }
+    return evaluate_once(s.select(*[exprs[c].alias(c) for c in columns]))
 
 
 def fatal_fused_lines(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ per projection and never leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,50 +161,55 @@ def normalize_log_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return evaluate_once(staged)
 
 
-def parse_raw_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+RAW_RECORD_EXTRAS = ("file", "line_no", "value", "reason", "epoch_ms")
+
+
+def parse_raw_lines(
+    lines: DataFrame, tz: str = DEFAULT_TZ, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Raw lines → typed access records plus ``reason`` (direct route).
 
     URL, referer and user agent stay whole: there is no comma-separated text
     in between. The user agent loses only its outer quotes. An unreadable
     time becomes the epoch shown at ``tz`` (``1970-01-01 08:00:00`` at
-    +08:00) and the line is kept, flagged ``bad_time``. Returns the access
-    columns followed by ``file``, ``line_no``, ``value``, ``reason`` and
-    ``epoch_ms`` (the instant of the log time, 0 when unreadable).
+    +08:00) and the line is kept, flagged ``bad_time``. By default returns
+    the access columns followed by ``file``, ``line_no``, ``value``,
+    ``reason`` and ``epoch_ms`` (the instant of the log time, 0 when
+    unreadable); ``columns`` picks fewer, so only those are computed and
+    only the input columns they need are read.
     """
-    instant = tokenize(lines, fenced=False).withColumn("_instant", log_time_instant(_log_time()))
-    t = instant.withColumn(
-        "epoch_ms", F.coalesce(F.unix_millis("_instant"), F.lit(0).cast("bigint"))
-    )
-    time = wall_clock_text(F.col("epoch_ms"), tz)
+    columns = list(columns) if columns is not None else [*ACCESS_LOG_COLUMNS, *RAW_RECORD_EXTRAS]
+    t = tokenize(lines, fenced=False).withColumn("_instant", log_time_instant(_log_time()))
+    epoch = F.coalesce(F.unix_millis("_instant"), F.lit(0).cast("bigint"))
+    t = t.withColumn("_epoch", epoch)
     ok = _enough_tokens() & is_int64_text(_tok(2)) & is_int64_text(_tok(9))
+    time = F.when(ok, wall_clock_text(F.col("_epoch"), tz))
     reason = (
         F.when(~_enough_tokens(), F.lit("too_few_tokens"))
         .when(~ok, F.lit("bad_integer"))
         .when(F.col("_instant").isNull(), F.lit("bad_time"))
     )
-    records = t.select(
-        F.col("epoch_ms"),
-        F.col("file"),
-        F.col("line_no"),
-        F.col("value"),
-        reason.alias("reason"),
-        _tok(0).alias("ip"),
-        F.lit("-").alias("city"),
-        _tok(1).alias("hit"),
-        F.when(ok, _tok(2).try_cast("bigint")).alias("responseTime"),
-        F.when(ok, time).alias("time"),
-        strip_double_quotes(_tok(5)).alias("method"),
-        _tok(6).alias("url"),
-        strip_double_quotes(_tok(7)).alias("protocol"),
-        _tok(8).alias("status"),
-        F.when(ok, _tok(9).try_cast("bigint")).alias("size"),
-        strip_double_quotes(_tok(10)).alias("referer"),
-        strip_outer_quotes(_agent_tokens()).alias("ua"),
-    )
-    with_day = records.withColumn("day", day_key(F.col("time")))
-    return evaluate_once(
-        with_day.select(*ACCESS_LOG_COLUMNS, "file", "line_no", "value", "reason", "epoch_ms")
-    )
+    exprs = {
+        "ip": _tok(0),
+        "city": F.lit("-"),
+        "hit": _tok(1),
+        "responseTime": F.when(ok, _tok(2).try_cast("bigint")),
+        "time": time,
+        "day": day_key(time),
+        "method": strip_double_quotes(_tok(5)),
+        "url": _tok(6),
+        "protocol": strip_double_quotes(_tok(7)),
+        "status": _tok(8),
+        "size": F.when(ok, _tok(9).try_cast("bigint")),
+        "referer": strip_double_quotes(_tok(10)),
+        "ua": strip_outer_quotes(_agent_tokens()),
+        "file": F.col("file"),
+        "line_no": F.col("line_no"),
+        "value": F.col("value"),
+        "reason": reason,
+        "epoch_ms": F.col("_epoch"),
+    }
+    return evaluate_once(t.select(*[exprs[c].alias(c) for c in columns]))
 
 
 FATAL_RAW_REASONS = ("too_few_tokens", "bad_integer")
@@ -216,6 +223,21 @@ def short_raw_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_line_days(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``file, line_no, day`` of each line the direct route accepts.
+
+    Only what the day needs is computed: tokens, the two integer checks and
+    the log time.
+    """
+    t = tokenize(lines, fenced=False)
+    ok = _enough_tokens() & is_int64_text(_tok(2)) & is_int64_text(_tok(9))
+    time = wall_clock_text(log_time_epoch_ms(_log_time()), tz)
+    days = evaluate_once(
+        t.select("file", "line_no", ok.alias("_ok"), F.when(ok, day_key(time)).alias("day"))
+    )
+    return days.where(F.col("_ok")).select("file", "line_no", "day")
+
+
 def fatal_raw_lines(lines: DataFrame) -> DataFrame:
     """Lines the direct route rejects (``too_few_tokens``, ``bad_integer``),
     with their reason: a light pass that skips the time parse."""

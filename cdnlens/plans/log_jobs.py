@@ -16,6 +16,8 @@ side folder and goes on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +85,7 @@ def late_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     Only the two keys and the two days cross the shuffle that removes
     re-shipped copies; the line text is dropped before it.
     """
-    parsed = RL.parse_raw_lines(lines, tz)
-    accepted = parsed.where(F.col("reason").isNull() | ~RL.is_fatal_raw_reason(F.col("reason")))
+    accepted = RL.accepted_line_days(lines, tz)
     keyed = accepted.select(
         "file", "line_no", ship_day().alias("ship_day"), F.col("day").alias("event_day")
     )
@@ -108,22 +109,29 @@ def late_lines_by_day(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ)
 # --- direct route -------------------------------------------------------------
 
 
-def accepted_raw_records(lines: DataFrame, on_error: str = "quarantine", tz: str = DEFAULT_TZ):
+def accepted_raw_records(
+    lines: DataFrame,
+    on_error: str = "quarantine",
+    tz: str = DEFAULT_TZ,
+    columns: Sequence[str] = tuple(ACCESS_LOG_COLUMNS),
+):
     """Typed access records from raw lines, and the rejected lines.
 
     Returns ``(records, rejects)``; ``rejects`` is None with ``on_error='fail'``,
     in which case reading ``records`` stops at the first rejected line.
-    Lines with an unreadable time are kept (time at the epoch). The rejects
+    Lines with an unreadable time are kept (time at the epoch). ``columns``
+    picks the record columns, so a report computes and reads only what it
+    uses. The rejects
     plan only splits and checks the integers, so writing both outputs costs
     one full parse and one light pass.
     """
     check_on_error(on_error)
-    parsed = RL.parse_raw_lines(lines, tz)
+    parsed = RL.parse_raw_lines(lines, tz, [*columns, "reason"])
     fatal = F.col("reason").isNotNull() & RL.is_fatal_raw_reason(F.col("reason"))
     if on_error == "fail":
         checked = fail_on_reason(parsed, F.when(fatal, F.col("reason")), "raw log line")
-        return checked.select(*ACCESS_LOG_COLUMNS), None
-    records = parsed.where(~fatal | F.col("reason").isNull()).select(*ACCESS_LOG_COLUMNS)
+        return checked.select(*columns), None
+    records = parsed.where(~fatal | F.col("reason").isNull()).select(*columns)
     return records, RL.fatal_raw_lines(lines).select(*REJECT_COLUMNS)
 
 
@@ -178,10 +186,13 @@ def raw_logs_to_daily_traffic(
     report reads back only that day's folder; without it the whole chain is
     one lazy plan and nothing is written.
     """
-    records, _ = accepted_raw_records(_edge_lines(spark, data_dir), "quarantine", tz)
+    lines = _edge_lines(spark, data_dir)
     if table_path is not None:
+        records, _ = accepted_raw_records(lines, "quarantine", tz)
         write_day_partitions(records, table_path)
         records = scan_day_partitions(spark, table_path)
+    else:
+        records, _ = accepted_raw_records(lines, "quarantine", tz, ["day", "url", "size"])
     return top_urls_by_traffic_for_day(records, day, k)
 
 
@@ -232,7 +243,7 @@ def accepted_fused_records(lines: DataFrame, on_error: str = "quarantine"):
     ignored. Returns ``(records, rejects)`` as :func:`accepted_raw_records`.
     """
     check_on_error(on_error)
-    parsed = FU.parse_fused_lines(lines)
+    parsed = FU.parse_fused_lines(lines, [*ACCESS_LOG_COLUMNS, "reason"])
     fatal = F.col("reason").isNotNull() & FU.is_fatal_fused_reason(F.col("reason"))
     if on_error == "fail":
         checked = fail_on_reason(parsed, F.when(fatal, F.col("reason")), "staged log line")

@@ -119,8 +119,9 @@ def merge_shipped_batch(spark: SparkSession, target: str, batch: DataFrame) -> N
     The target is stored by shipping day (taken from the file path), and a
     key's shipping day never changes, so a batch only rewrites the days it
     ships: existing rows of those days whose key is not in the batch are
-    kept, and the batch's rows (one per key) are written over them. Merging
-    the same batch again gives the same target.
+    kept, and the batch's rows (one per key) are written over them. Only
+    those day folders are read. Merging the same batch again gives the same
+    target.
     """
     incoming = (
         batch.select("file", "line_no", "value")
@@ -131,8 +132,9 @@ def merge_shipped_batch(spark: SparkSession, target: str, batch: DataFrame) -> N
     if existing is None:
         merged = incoming
     else:
-        touched = incoming.select("ship_day").distinct()
-        current = existing.join(touched, "ship_day", "left_semi")
+        # The batch's shipping days: a handful of values reach the driver.
+        days = [r["ship_day"] for r in incoming.select("ship_day").distinct().collect()]
+        current = existing.where(F.col("ship_day").isin(days))
         kept = current.join(incoming.select("file", "line_no"), ["file", "line_no"], "left_anti")
         # The target is read and rewritten: cut the lineage first so a retried
         # task never reads files the overwrite has replaced.
@@ -147,16 +149,29 @@ def merge_shipped_batch(spark: SparkSession, target: str, batch: DataFrame) -> N
 
 
 def upsert_shipped_lines(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Merge ``edge_log_lines`` into a keyed table one shipping day at a time,
-    in day order; returns ``file, line_no, value`` of the final target."""
+    in day order; returns ``file, line_no, value`` of the final target.
+
+    The lines are first laid out by shipping day in one pass, so each batch
+    then reads only its own folder instead of scanning the whole source.
+    """
     target = target or scratch_path(spark, "shipped-lines")
+    batches = work_dir or scratch_path(spark, "shipped-batches")
     lines = read_table(spark, data_dir, "edge_log_lines")
+    (
+        lines.withColumn("ship_day", ship_day())
+        .hint("rebalance", "ship_day")
+        .write.mode("errorifexists")
+        .partitionBy("ship_day")
+        .parquet(batches)
+    )
+    by_day = spark.read.schema(_MERGED_SCHEMA).parquet(batches)
     # One value per shipping day reaches the driver: the list of batches.
-    days = sorted(r["d"] for r in lines.select(ship_day().alias("d")).distinct().collect())
+    days = sorted(r["ship_day"] for r in by_day.select("ship_day").distinct().collect())
     for day in days:
-        merge_shipped_batch(spark, target, lines.where(ship_day() == F.lit(day)))
+        merge_shipped_batch(spark, target, by_day.where(F.col("ship_day") == F.lit(day)))
     return spark.read.schema(_MERGED_SCHEMA).parquet(target).select("file", "line_no", "value")
 
 

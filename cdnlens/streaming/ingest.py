@@ -191,7 +191,7 @@ def run_hourly_traffic(
     ``tz``), ``day``, ``hour``, ``requests``, ``bytes``.
     """
     stream = shipped_line_stream(spark, source, file_pattern, max_files_per_trigger)
-    parsed = RL.parse_raw_lines(stream, tz)
+    parsed = RL.parse_raw_lines(stream, tz, ["epoch_ms", "size", "reason"])
     timed = parsed.where(F.col("reason").isNull()).select(
         F.timestamp_millis("epoch_ms").alias("event_time"), "size"
     )
