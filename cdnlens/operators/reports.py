@@ -228,6 +228,25 @@ def traffic_by_method_protocol(access: DataFrame) -> DataFrame:
     )
 
 
+_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+
+
+def ip_family_mix(access: DataFrame) -> DataFrame:
+    """``day, family, requests, bytes, clients``: traffic by client address
+    family (``ipv4``, ``ipv6`` for text with a colon, ``other``)."""
+    ip = F.col("ip")
+    family = (
+        F.when(ip.rlike(_IPV4), F.lit("ipv4"))
+        .when(ip.contains(":"), F.lit("ipv6"))
+        .otherwise(F.lit("other"))
+    )
+    return access.groupBy("day", family.alias("family")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        _bytes().alias("bytes"),
+        F.countDistinct("ip").alias("clients"),
+    )
+
+
 def derive_day_key(access: DataFrame) -> DataFrame:
     """``time, day_key``: the ``yyyyMMdd`` key of every record's time text."""
     return access.select("time", day_key("time").alias("day_key"))

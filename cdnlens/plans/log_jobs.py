@@ -106,6 +106,38 @@ def late_lines_by_day(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ)
     return late_lines(_edge_lines(spark, data_dir), tz)
 
 
+def edge_pop(file_col: str = "file"):
+    """The edge point of presence that shipped a file: its first path segment."""
+    return F.get(F.split(F.col(file_col), "/"), 0)
+
+
+def pop_traffic(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``pop, day, requests, bytes, hits, hit_ratio`` per edge and event day.
+
+    Each shipped line counts once: re-shipped copies (same file and line
+    number) are dropped after parsing, when only the few columns the report
+    needs cross the shuffle. The day is that of the line's own time.
+    """
+    records, _ = accepted_raw_records(
+        lines, "quarantine", tz, ["file", "line_no", "day", "hit", "size"]
+    )
+    distinct = records.dropDuplicates(["file", "line_no"])
+    is_hit = F.col("hit") == F.lit("HIT")
+    return (
+        distinct.groupBy(edge_pop().alias("pop"), "day")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.coalesce(F.sum("size"), F.lit(0).cast("bigint")).alias("bytes"),
+            F.count(F.when(is_hit, F.lit(1))).alias("hits"),
+        )
+        .withColumn("hit_ratio", F.col("hits") / F.col("requests"))
+    )
+
+
+def pop_daily_traffic(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    return pop_traffic(_edge_lines(spark, data_dir), tz)
+
+
 # --- direct route -------------------------------------------------------------
 
 
@@ -450,3 +482,14 @@ SELECT file, line_no, value, reason FROM fr WHERE reason IS NOT NULL
 STAGED_LOG_INGEST_SQL = "WITH " + _RAW_TOKENS_CTE + (
     ", staged AS (SELECT file, line_no, " + _STAGED_VALUE + " AS value FROM pr), "
 ) + _FUSED_CTE.format(source="staged") + _FUSED_RECORDS
+
+POP_DAILY_TRAFFIC_SQL = "WITH " + _RAW_TOKENS_CTE + r""",
+direct AS (
+  SELECT DISTINCT file, line_no, split_part(file, '/', 1) AS pop,
+         replace(substr(wall, 1, 10), '-', '') AS day, t[2] AS hit, CAST(t[10] AS BIGINT) AS size
+  FROM pr WHERE ints_ok)
+SELECT pop, day, count(*) AS requests, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE hit = 'HIT') AS hits,
+       count(*) FILTER (WHERE hit = 'HIT') / count(*) AS hit_ratio
+FROM direct GROUP BY pop, day
+"""

@@ -90,6 +90,10 @@ def traffic_by_method_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.traffic_by_method_protocol(_access(spark, data_dir))
 
 
+def ip_family_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ip_family_mix(_access(spark, data_dir))
+
+
 def derive_day_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.derive_day_key(_access(spark, data_dir))
 
@@ -253,3 +257,12 @@ SELECT day, CAST(rank AS INTEGER) AS rank, url, times FROM (
          row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, url ASC) AS rank
   FROM access_log WHERE url IS NOT NULL GROUP BY day, url) WHERE rank <= 10
 """
+
+IP_FAMILY_MIX_SQL = r"""
+SELECT day,
+       CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}') THEN 'ipv4'
+            WHEN contains(ip, ':') THEN 'ipv6' ELSE 'other' END AS family,
+       count(*) AS requests, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+       count(DISTINCT ip) AS clients
+FROM access_log GROUP BY 1, 2
+"""

@@ -61,6 +61,8 @@ CASES = {
         reports.TRAFFIC_BY_METHOD_PROTOCOL_SQL,
     ),
     "derive_day_key": (reports.derive_day_key, reports.DERIVE_DAY_KEY_SQL),
+    "ip_family_mix": (reports.ip_family_mix, reports.IP_FAMILY_MIX_SQL),
+    "pop_daily_traffic": (log_jobs.pop_daily_traffic, log_jobs.POP_DAILY_TRAFFIC_SQL),
     "response_time_percentiles": (
         reports.response_time_percentiles,
         reports.RESPONSE_TIME_PERCENTILES_SQL,
