@@ -187,7 +187,9 @@ def run_hourly_traffic(
     Lines whose time is unreadable are left out. The watermark trails the
     latest event time by ``lateness``; an hour is written once the watermark
     passes its end, and lines arriving for an hour already closed are
-    dropped, which keeps the state bounded. Columns: ``hour_start`` (text at
+    dropped, which keeps the state bounded. Spark holds arriving lines to the
+    watermark of the previous micro-batch, so a line can still count while
+    the batch that closes its hour is running. Columns: ``hour_start`` (text at
     ``tz``), ``day``, ``hour``, ``requests``, ``bytes``.
     """
     stream = shipped_line_stream(spark, source, file_pattern, max_files_per_trigger)

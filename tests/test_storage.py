@@ -153,3 +153,44 @@ def test_running_url_totals_across_restarts(spark, data_root, workdir):
         F.count(F.lit(1)).alias("times"), F.sum("size").alias("traffics")
     )
     assert_same_rows(spark_rows(totals), spark_rows(expected))
+
+
+def _line_at(hhmm):
+    # A made-up access-log line at the given +08:00 time on 2025-03-07.
+    return (
+        f'192.0.2.9 HIT 5 [07/Mar/2025:{hhmm}:00 +0800] "GET http://cdn.example.com/x HTTP/1.1" '
+        '200 100 "-" "curl/8.4.0"'
+    )
+
+
+def test_hourly_windows_close_and_drop_late_lines(spark, workdir):
+    source = f"{workdir}/source"
+    os.makedirs(source)
+    batches = [
+        ["10:05", "10:40", "14:10"],  # watermark moves to 12:10
+        ["13:30"],
+        # Arriving lines are held to the watermark of the batch before: 09:30
+        # falls in an hour closed at 12:10 and is dropped; 20:00 moves the
+        # watermark to 18:00, closing 13:00 and 14:00.
+        ["09:30", "20:00"],
+    ]
+    for i, times in enumerate(batches):
+        rows = [(f"pop/20250307/{i}.log", j + 1, _line_at(t)) for j, t in enumerate(times)]
+        path = f"{source}/part-{i}.parquet"
+        _write_source_file(rows, path)
+        # The stream takes new files in modification-time order: make it the batch order.
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    out = streaming.run_hourly_traffic(
+        spark,
+        source,
+        f"{workdir}/hours",
+        f"{workdir}/ckpt",
+        lateness="2 hours",
+        max_files_per_trigger=1,
+    )
+    got = sorted((r["hour_start"], r["hour"], r["requests"], r["bytes"]) for r in out.collect())
+    assert got == [
+        ("2025-03-07 10:00:00", 10, 2, 200),
+        ("2025-03-07 13:00:00", 13, 1, 100),
+        ("2025-03-07 14:00:00", 14, 1, 100),
+    ]
