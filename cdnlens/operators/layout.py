@@ -24,8 +24,8 @@ def evaluate_once(df: DataFrame) -> DataFrame:
 
     The optimizer pushes a filter below the projection that computes the
     columns it tests, copying their expressions into the filter; for a
-    parser that means splitting each line once per reference. Passing the
-    row through a one-element generator keeps such filters above it, so the
-    parse runs once.
+    parser that means splitting each line again for every use of the tokens.
+    Passing the row through a one-element generator keeps such filters above
+    it, so the parse runs once.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -447,7 +447,7 @@ SELECT ship_day, event_day, event_day < ship_day AS late, count(*) AS lines
 FROM direct GROUP BY ship_day, event_day
 """
 
-_FUSED_CTE = r"""
+FUSED_FIELDS_CTE = r"""
 fs AS (
   SELECT file, line_no, value,
          CASE WHEN value = '' THEN ['']
@@ -465,7 +465,7 @@ fr AS (
   FROM fs)
 """
 
-_FUSED_RECORDS = r"""
+FUSED_RECORDS_SELECT = r"""
 SELECT f[1] AS ip, '-' AS city, f[2] AS hit, CAST(f[3] AS BIGINT) AS "responseTime",
        f[4] AS time, replace(substr(f[4], 1, 10), '-', '') AS day, f[5] AS method, f[6] AS url,
        f[7] AS protocol, f[8] AS status, CAST(f[9] AS BIGINT) AS size, f[10] AS referer,
@@ -473,15 +473,15 @@ SELECT f[1] AS ip, '-' AS city, f[2] AS hit, CAST(f[3] AS BIGINT) AS "responseTi
 FROM fr WHERE reason IS NULL OR reason = 'extra_fields'
 """
 
-PARSE_LOG_RECORDS_SQL = "WITH " + _FUSED_CTE.format(source="fused_lines") + _FUSED_RECORDS
+PARSE_LOG_RECORDS_SQL = "WITH " + FUSED_FIELDS_CTE.format(source="fused_lines") + FUSED_RECORDS_SELECT
 
-FLAG_MALFORMED_RECORDS_SQL = "WITH " + _FUSED_CTE.format(source="fused_lines") + """
+FLAG_MALFORMED_RECORDS_SQL = "WITH " + FUSED_FIELDS_CTE.format(source="fused_lines") + """
 SELECT file, line_no, value, reason FROM fr WHERE reason IS NOT NULL
 """
 
 STAGED_LOG_INGEST_SQL = "WITH " + _RAW_TOKENS_CTE + (
     ", staged AS (SELECT file, line_no, " + _STAGED_VALUE + " AS value FROM pr), "
-) + _FUSED_CTE.format(source="staged") + _FUSED_RECORDS
+) + FUSED_FIELDS_CTE.format(source="staged") + FUSED_RECORDS_SELECT
 
 POP_DAILY_TRAFFIC_SQL = "WITH " + _RAW_TOKENS_CTE + r""",
 direct AS (

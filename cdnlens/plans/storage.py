@@ -2,7 +2,7 @@
 
 Targets are caller-given folders; without one a fresh folder under the
 session's shared checkpoint folder is used. Writers replace only what their
-contract says: a whole table, chosen day folders, or one shipping day.
+job is about: a whole table, chosen day folders, or one shipping day.
 """
 
 from __future__ import annotations

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cdnlens.functions.logtime import wall_clock_text
-from cdnlens.plans.log_jobs import DEFAULT_TZ, accepted_fused_records, accepted_raw_records
+from cdnlens.plans.log_jobs import (
+    DEFAULT_TZ,
+    INGEST_RAW_LOGS_DIRECT_SQL,
+    PARSE_LOG_RECORDS_SQL,
+    accepted_fused_records,
+    accepted_raw_records,
+)
 from cdnlens.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA, SHIPPED_LINES_SCHEMA
 from cdnlens.operators import rawlog as RL
 from cdnlens.sources.workspace import scratch_path
@@ -275,12 +281,10 @@ def streaming_hourly_traffic_windowed(
 
 # --- the same final results in SQL, over tables named like the data files -------
 
-from cdnlens.plans import log_jobs as _log_jobs  # noqa: E402
-
-STREAMING_RAW_LOG_INGEST_SQL = _log_jobs.INGEST_RAW_LOGS_DIRECT_SQL
-STREAMING_FUSED_INGEST_SQL = _log_jobs.PARSE_LOG_RECORDS_SQL
+STREAMING_RAW_LOG_INGEST_SQL = INGEST_RAW_LOGS_DIRECT_SQL
+STREAMING_FUSED_INGEST_SQL = PARSE_LOG_RECORDS_SQL
 STREAMING_DAILY_URL_TRAFFIC_SQL = (
-    "WITH direct AS (" + _log_jobs.INGEST_RAW_LOGS_DIRECT_SQL + ")\n"
+    "WITH direct AS (" + INGEST_RAW_LOGS_DIRECT_SQL + ")\n"
     "SELECT day, url, count(*) AS times, CAST(sum(size) AS BIGINT) AS traffics\n"
     "FROM direct GROUP BY day, url"
 )
