@@ -3,6 +3,7 @@
 Everything goes under the session's checkpoint folder, the shared location a
 cluster names in ``spark.checkpoint.dir`` (or sets on the SparkContext). A
 machine-local temporary folder would not be visible to other executors.
+Lineage cuts with ``DataFrame.checkpoint()`` need the SparkContext's folder.
 """
 
 from __future__ import annotations
@@ -13,10 +14,17 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; error when none is set."""
+    """The shared folder jobs of this session write their working tables to.
+
+    The checkpoint folder named in ``spark.checkpoint.dir`` (or set on the
+    SparkContext) comes first. A session without one uses its warehouse
+    folder, the other location a cluster configures for shared tables.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "no shared working folder: set spark.checkpoint.dir or "

@@ -194,3 +194,35 @@ def test_hourly_windows_close_and_drop_late_lines(spark, workdir):
         ("2025-03-07 13:00:00", 13, 1, 100),
         ("2025-03-07 14:00:00", 14, 1, 100),
     ]
+
+
+def test_build_caps_files_per_day_and_replaces_the_table(spark, data_root, workdir):
+    target = f"{workdir}/table"
+    first = log_jobs.build_log_table(spark, f"{data_root}/odd", target, f"{workdir}/q1").count()
+    assert max(files_per_day(target).values()) <= 10
+    again = log_jobs.build_log_table(spark, f"{data_root}/sf0.001", target, f"{workdir}/q2")
+    fused = spark.read.parquet(f"{data_root}/sf0.001/fused_lines.parquet")
+    records, rejects = log_jobs.accepted_fused_records(fused)
+    assert_same_rows(spark_rows(again), spark_rows(records))
+    assert first != again.count()
+    assert spark.read.parquet(f"{workdir}/q2").count() == rejects.count()
+
+
+def test_staged_text_refuses_an_existing_target(spark, data_root, workdir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    target = f"{workdir}/text"
+    log_jobs.normalize_log_lines(spark, f"{data_root}/sf0.001", target, f"{workdir}/q")
+    with pytest.raises(AnalysisException):
+        log_jobs.normalize_log_lines(spark, f"{data_root}/sf0.001", target, f"{workdir}/q2")
+
+
+def test_direct_ingest_fail_mode_stops_on_bad_lines(spark, data_root, workdir):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    with pytest.raises(PySparkException):
+        log_jobs.ingest_raw_logs_direct(
+            spark, f"{data_root}/odd", f"{workdir}/t", f"{workdir}/q", on_error="fail"
+        )
