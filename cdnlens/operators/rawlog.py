@@ -101,7 +101,7 @@ def normalize_log_time(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     )
 
 
-def raw_reject_reason(tz_checked: bool = True) -> Column:
+def raw_reject_reason(check_time: bool = True) -> Column:
     """First reason a tokenized raw line cannot become an access record.
 
     ``too_few_tokens`` and ``bad_integer`` reject the line; ``bad_time`` (an
@@ -110,7 +110,7 @@ def raw_reject_reason(tz_checked: bool = True) -> Column:
     reason = F.when(~_enough_tokens(), F.lit("too_few_tokens")).when(
         ~(is_int64_text(_tok(2)) & is_int64_text(_tok(9))), F.lit("bad_integer")
     )
-    if tz_checked:
+    if check_time:
         reason = reason.when(~log_time_is_readable(_log_time()), F.lit("bad_time"))
     return reason
 
@@ -243,7 +243,7 @@ def fatal_raw_lines(lines: DataFrame) -> DataFrame:
     with their reason: a light pass that skips the time parse."""
     t = tokenize(lines, fenced=False)
     flagged = evaluate_once(
-        t.select("file", "line_no", "value", raw_reject_reason(tz_checked=False).alias("reason"))
+        t.select("file", "line_no", "value", raw_reject_reason(check_time=False).alias("reason"))
     )
     return flagged.where(F.col("reason").isNotNull())
 

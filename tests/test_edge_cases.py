@@ -3,7 +3,6 @@ quirks, error modes, JSON and delimited parsing, joins and counts."""
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from cdnlens.functions.logtime import offset_millis
 from cdnlens.operators import fused as FU
