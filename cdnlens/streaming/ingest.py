@@ -47,6 +47,37 @@ def shipped_line_stream(
     return reader.parquet(source)
 
 
+def text_line_stream(
+    spark: SparkSession,
+    source: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A stream of lines from the text log files arriving in ``source``.
+
+    ``file`` is the path of the file each line came from; the line number is
+    not known for text and is null.
+    """
+    reader = spark.readStream.format("text")
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(source).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        "value",
+    )
+
+
+def _line_stream(spark, source, source_format, file_pattern, max_files_per_trigger) -> DataFrame:
+    if source_format == "parquet":
+        return shipped_line_stream(spark, source, file_pattern, max_files_per_trigger)
+    if source_format == "text":
+        return text_line_stream(spark, source, file_pattern, max_files_per_trigger)
+    raise ValueError("source_format must be 'parquet' or 'text'")
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         return writer.trigger(availableNow=True).start()
@@ -96,15 +127,18 @@ def ingest_raw_stream(
     file_pattern: str | None = None,
     tz: str = DEFAULT_TZ,
     max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """Ingest every raw-line file in ``source`` not yet processed, then stop.
 
     Accepted lines go to the day of their own time however late they arrive;
     rejected lines (too few tokens, bad integers) go to the quarantine with
     their reason. Run it again after new files arrive, or after a failure:
-    the checkpoint resumes from the last committed batch. Returns the table.
+    the checkpoint resumes from the last committed batch. ``source_format``
+    is ``parquet`` for files of shipped lines or ``text`` for the log files
+    themselves. Returns the table.
     """
-    stream = shipped_line_stream(spark, source, file_pattern, max_files_per_trigger)
+    stream = _line_stream(spark, source, source_format, file_pattern, max_files_per_trigger)
     records, rejects = accepted_raw_records(stream, "quarantine", tz)
     _await(start_table_ingest(records, rejects, table_path, quarantine_path, checkpoint_dir))
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path).select(*ACCESS_LOG_COLUMNS)
@@ -118,9 +152,10 @@ def ingest_fused_stream(
     checkpoint_dir: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
 ) -> DataFrame:
     """As :func:`ingest_raw_stream` for staged comma-separated lines."""
-    stream = shipped_line_stream(spark, source, file_pattern, max_files_per_trigger)
+    stream = _line_stream(spark, source, source_format, file_pattern, max_files_per_trigger)
     records, rejects = accepted_fused_records(stream, "quarantine")
     _await(start_table_ingest(records, rejects, table_path, quarantine_path, checkpoint_dir))
     return spark.read.schema(ACCESS_LOG_SCHEMA).parquet(table_path).select(*ACCESS_LOG_COLUMNS)

@@ -226,3 +226,25 @@ def test_direct_ingest_fail_mode_stops_on_bad_lines(spark, data_root, workdir):
         log_jobs.ingest_raw_logs_direct(
             spark, f"{data_root}/odd", f"{workdir}/t", f"{workdir}/q", on_error="fail"
         )
+
+
+def test_stream_of_text_log_files(spark, data_root, workdir):
+    edge = spark.read.parquet(f"{data_root}/sf0.001/edge_log_lines.parquet")
+    values = [r["value"] for r in edge.select("value").collect()]
+    source = f"{workdir}/logs"
+    os.makedirs(source)
+    half = len(values) // 2
+    for i, chunk in enumerate([values[:half], values[half:]]):
+        with open(f"{source}/edge-{i}.log", "w", encoding="utf-8") as out:
+            out.write("\n".join(chunk) + "\n")
+    table = streaming.ingest_raw_stream(
+        spark,
+        source,
+        f"{workdir}/table",
+        f"{workdir}/quarantine",
+        f"{workdir}/ckpt",
+        source_format="text",
+        max_files_per_trigger=1,
+    )
+    records, _ = log_jobs.accepted_raw_records(edge)
+    assert_same_rows(spark_rows(table), spark_rows(records))
