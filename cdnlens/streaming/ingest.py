@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cdnlens.functions.logtime import wall_clock_text
+from cdnlens.functions.logtime import offset_millis, wall_clock_text
 from cdnlens.plans.log_jobs import (
     DEFAULT_TZ,
     INGEST_RAW_LOGS_DIRECT_SQL,
@@ -240,7 +240,7 @@ def run_hourly_traffic(
     )
     hourly = (
         timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour").alias("w"))
+        .groupBy(F.window("event_time", "1 hour", startTime=_hour_alignment(tz)).alias("w"))
         .agg(F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"))
     )
     start_text = wall_clock_text(F.unix_millis(F.col("w.start")), tz)
@@ -261,6 +261,12 @@ def run_hourly_traffic(
     return spark.read.schema(HOURLY_SCHEMA).parquet(output_path)
 
 
+def _hour_alignment(tz: str) -> str:
+    """Window start offset so that windows cover whole hours of the zone ``tz``."""
+    minutes = (offset_millis(tz) // 60000) % 60
+    return f"{minutes} minutes"
+
+
 HOURLY_SCHEMA = "hour_start string, day string, hour int, requests bigint, bytes bigint"
 
 

@@ -248,3 +248,16 @@ def test_stream_of_text_log_files(spark, data_root, workdir):
     )
     records, _ = log_jobs.accepted_raw_records(edge)
     assert_same_rows(spark_rows(table), spark_rows(records))
+
+
+def test_hourly_windows_follow_half_hour_zones(spark, workdir):
+    source = f"{workdir}/source"
+    os.makedirs(source)
+    rows = [("pop/20250307/0.log", j + 1, _line_at(t)) for j, t in enumerate(["10:05", "23:59"])]
+    _write_source_file(rows, f"{source}/part-0.parquet")
+    out = streaming.run_hourly_traffic(
+        spark, source, f"{workdir}/hours", f"{workdir}/ckpt", lateness="1 hour", tz="+05:30"
+    )
+    # 10:05 at +08:00 is 07:35 at +05:30.
+    got = [(r["hour_start"], r["hour"]) for r in out.collect()]
+    assert got == [("2025-03-07 07:00:00", 7)]
