@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdnlens.operators import tables as TB
 from cdnlens.sources.files import scan_csv, stage_lines_as_text
@@ -28,18 +29,25 @@ def _header_and_readings(spark: SparkSession, data_dir: str) -> tuple[str, DataF
 
 
 def sensor_readings(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
-    """Readings parsed by Spark's CSV reader with inferred column types.
+    """Readings with the header's column names and types inferred by Spark.
 
     Header lines are removed and the other lines are laid out as text files
-    under ``staging``; the header gives the column names. Quoted fields may
-    hold commas; an empty field is null.
+    under ``staging`` for Spark's CSV type inference. Every reading line is
+    then parsed by ``from_csv`` with the header's names and those types, so
+    each line gives one row whatever its shape. Quoted fields may hold
+    commas; an empty field is null.
     """
     header, readings = _header_and_readings(spark, data_dir)
     staging = staging or scratch_path(spark, "sensor-csv-text")
     stage_lines_as_text(readings, staging)
-    parsed = scan_csv(spark, staging, header=False, infer_schema=True)
+    inferred = [f.dataType for f in scan_csv(spark, staging, header=False).schema.fields]
     names = [n.strip() for n in header.split(",")]
-    return parsed.toDF(*names[: len(parsed.columns)])
+    ddl = ", ".join(
+        f"`{name}` {(inferred[i] if i < len(inferred) else T.StringType()).simpleString()}"
+        for i, name in enumerate(names)
+    )
+    parsed = readings.select(F.from_csv("value", ddl).alias("r"))
+    return parsed.select(*[F.col("r").getField(n).alias(n) for n in names])
 
 
 def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

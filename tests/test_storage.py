@@ -261,3 +261,26 @@ def test_hourly_windows_follow_half_hour_zones(spark, workdir):
     # 10:05 at +08:00 is 07:35 at +05:30.
     got = [(r["hour_start"], r["hour"]) for r in out.collect()]
     assert got == [("2025-03-07 07:00:00", 7)]
+
+
+def test_sensor_readings_keep_header_names_for_any_line(spark, workdir):
+    from cdnlens.plans import sensors_words
+
+    # Made-up sensor CSV lines, one with an unquoted comma and one empty.
+    lines = [
+        "reading_id,ts,sensor,value,unit",
+        "1,2025-03-01 10:00:00,temp,a-1,20.5,C",
+        "2,2025-03-01 11:00:00,temp-a,21.0,C",
+        "",
+        '3,2025-03-02 09:00:00,"temp-a, spare",19.5,C',
+        "reading_id,ts,sensor,value,unit",
+        "4,,TEMP-A,,C",
+    ]
+    table = pa.table({"line_id": pa.array(range(len(lines)), pa.int64()), "value": lines})
+    os.makedirs(f"{workdir}/data")
+    pq.write_table(table, f"{workdir}/data/sensor_csv.parquet")
+    readings = sensors_words.sensor_readings(spark, f"{workdir}/data")
+    assert readings.columns == ["reading_id", "ts", "sensor", "value", "unit"]
+    counts = {r["sensor"]: r["count"] for r in sensors_words.sensor_counts(spark, f"{workdir}/data").collect()}
+    assert counts == {"temp": 1, "temp-a": 1, None: 1, "temp-a, spare": 1, "TEMP-A": 1}
+    assert sensors_words.sensor_row_count(spark, f"{workdir}/data").first()["count"] == 5
