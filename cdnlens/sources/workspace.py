@@ -22,7 +22,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
@@ -33,6 +33,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder; None where there is no context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote session has no SparkContext
+        return None
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the shared working folder."""
     return f"{work_root(spark)}/cdnlens/{label}-{uuid.uuid4().hex[:12]}"
