@@ -113,7 +113,9 @@ def _read_merged(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def merge_shipped_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:
+def merge_shipped_batch(
+    spark: SparkSession, target: str, batch: DataFrame, ship_days: Iterable[str] | None = None
+) -> None:
     """Merge one batch of shipped lines into ``target`` keyed by (file, line_no).
 
     The target is stored by shipping day (taken from the file path), and a
@@ -121,7 +123,8 @@ def merge_shipped_batch(spark: SparkSession, target: str, batch: DataFrame) -> N
     ships: existing rows of those days whose key is not in the batch are
     kept, and the batch's rows (one per key) are written over them. Only
     those day folders are read. Merging the same batch again gives the same
-    target.
+    target. ``ship_days`` names the batch's shipping days when the caller
+    knows them, which saves a pass over the batch.
     """
     incoming = (
         batch.select("file", "line_no", "value")
@@ -132,8 +135,10 @@ def merge_shipped_batch(spark: SparkSession, target: str, batch: DataFrame) -> N
     if existing is None:
         merged = incoming
     else:
-        # The batch's shipping days: a handful of values reach the driver.
-        days = [r["ship_day"] for r in incoming.select("ship_day").distinct().collect()]
+        if ship_days is None:
+            # The batch's shipping days: a handful of values reach the driver.
+            ship_days = [r["ship_day"] for r in incoming.select("ship_day").distinct().collect()]
+        days = list(ship_days)
         current = existing.where(F.col("ship_day").isin(days))
         kept = current.join(incoming.select("file", "line_no"), ["file", "line_no"], "left_anti")
         # The target is read and rewritten: cut the lineage first so a retried
@@ -171,7 +176,7 @@ def upsert_shipped_lines(
     # One value per shipping day reaches the driver: the list of batches.
     days = sorted(r["ship_day"] for r in by_day.select("ship_day").distinct().collect())
     for day in days:
-        merge_shipped_batch(spark, target, by_day.where(F.col("ship_day") == F.lit(day)))
+        merge_shipped_batch(spark, target, by_day.where(F.col("ship_day") == F.lit(day)), [day])
     return spark.read.schema(_MERGED_SCHEMA).parquet(target).select("file", "line_no", "value")
 
 
