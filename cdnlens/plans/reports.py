@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cdnlens.operators import reports as R
 from cdnlens.sources.files import scan_day_partitions
-from cdnlens.sources.tables import read_table
+from cdnlens.sources.tables import table_path
 
 DEFAULT_DAY = R.DEFAULT_DAY
 
 
 def _access(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    """``access_log`` read with its declared schema: a single Parquet file or
+    the day-partitioned folder the build jobs write (``day`` stays text and
+    day filters prune folders)."""
+    return scan_day_partitions(spark, table_path(data_dir, "access_log"))
 
 
 def daily_url_visits(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cdnlens.plans.log_jobs import accepted_fused_records, ship_day
 from cdnlens.schemas import ACCESS_LOG_COLUMNS, SHIPPED_LINES_SCHEMA
 from cdnlens.sources.files import scan_day_partitions, write_day_partitions, write_json_append
-from cdnlens.sources.tables import read_table
+from cdnlens.sources.tables import read_table, table_path
 from cdnlens.sources.workspace import scratch_path
 
 DEFAULT_REPROCESS_DAYS = ("20250305", "20250306")
@@ -33,7 +33,8 @@ def store_and_reload_by_day(
     changed.
     """
     target = target or scratch_path(spark, "access-by-day")
-    write_day_partitions(read_table(spark, data_dir, "access_log"), target)
+    access = scan_day_partitions(spark, table_path(data_dir, "access_log"))
+    write_day_partitions(access, target)
     return scan_day_partitions(spark, target)
 
 

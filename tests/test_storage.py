@@ -284,3 +284,15 @@ def test_sensor_readings_keep_header_names_for_any_line(spark, workdir):
     counts = {r["sensor"]: r["count"] for r in sensors_words.sensor_counts(spark, f"{workdir}/data").collect()}
     assert counts == {"temp": 1, "temp-a": 1, None: 1, "temp-a, spare": 1, "TEMP-A": 1}
     assert sensors_words.sensor_row_count(spark, f"{workdir}/data").first()["count"] == 5
+
+
+def test_reports_read_a_day_partitioned_access_table(spark, data_root, workdir):
+    from cdnlens.plans import reports
+
+    access = spark.read.parquet(f"{data_root}/odd/access_log.parquet")
+    write_day_partitions(access, f"{workdir}/data/access_log.parquet")
+    stored = reports.daily_url_traffic(spark, f"{workdir}/data")
+    flat = reports.daily_url_traffic(spark, f"{data_root}/odd")
+    assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in flat.collect()]
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
