@@ -25,6 +25,7 @@ from cdnlens.plans.log_jobs import (
 )
 from cdnlens.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA, SHIPPED_LINES_SCHEMA
 from cdnlens.operators import rawlog as RL
+from cdnlens.sources.tables import table_path
 from cdnlens.sources.workspace import scratch_path
 
 
@@ -273,6 +274,20 @@ HOURLY_SCHEMA = "hour_start string, day string, hour int, requests bigint, bytes
 # --- jobs over a data folder --------------------------------------------------------
 
 
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter that stream the named table of a data folder.
+
+    A table kept as one Parquet file is streamed from the data folder with a
+    filter on its file name; a table kept as a folder of part files is
+    streamed from that folder. Spark's own listing of the table tells which.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1]):
+        return data_dir, path.rstrip("/").split("/")[-1]
+    return path, None
+
+
 def _workspace(spark: SparkSession, work_dir: str | None, label: str) -> str:
     return (work_dir or scratch_path(spark, label)).rstrip("/")
 
@@ -282,9 +297,9 @@ def streaming_raw_log_ingest(
 ) -> DataFrame:
     """Stream ``edge_log_lines`` of a data folder into ``work_dir/table``."""
     w = _workspace(spark, work_dir, "stream-raw")
+    source, pattern = table_stream_source(spark, data_dir, "edge_log_lines")
     return ingest_raw_stream(
-        spark, data_dir, f"{w}/table", f"{w}/quarantine", f"{w}/checkpoints",
-        file_pattern="edge_log_lines.parquet",
+        spark, source, f"{w}/table", f"{w}/quarantine", f"{w}/checkpoints", file_pattern=pattern
     )
 
 
@@ -293,9 +308,9 @@ def streaming_fused_ingest(
 ) -> DataFrame:
     """Stream ``fused_lines`` of a data folder into ``work_dir/table``."""
     w = _workspace(spark, work_dir, "stream-fused")
+    source, pattern = table_stream_source(spark, data_dir, "fused_lines")
     return ingest_fused_stream(
-        spark, data_dir, f"{w}/table", f"{w}/quarantine", f"{w}/checkpoints",
-        file_pattern="fused_lines.parquet",
+        spark, source, f"{w}/table", f"{w}/quarantine", f"{w}/checkpoints", file_pattern=pattern
     )
 
 
@@ -304,8 +319,9 @@ def streaming_daily_url_traffic(
 ) -> DataFrame:
     """Running (day, url) totals over ``edge_log_lines`` of a data folder."""
     w = _workspace(spark, work_dir, "stream-url-totals")
+    source, pattern = table_stream_source(spark, data_dir, "edge_log_lines")
     return run_daily_url_totals(
-        spark, data_dir, f"{w}/updates", f"{w}/checkpoint", file_pattern="edge_log_lines.parquet"
+        spark, source, f"{w}/updates", f"{w}/checkpoint", file_pattern=pattern
     )
 
 
@@ -314,9 +330,9 @@ def streaming_hourly_traffic_windowed(
 ) -> DataFrame:
     """Closed hourly windows over ``edge_log_lines`` of a data folder."""
     w = _workspace(spark, work_dir, "stream-hourly")
+    source, pattern = table_stream_source(spark, data_dir, "edge_log_lines")
     return run_hourly_traffic(
-        spark, data_dir, f"{w}/hours", f"{w}/checkpoint", lateness,
-        file_pattern="edge_log_lines.parquet",
+        spark, source, f"{w}/hours", f"{w}/checkpoint", lateness, file_pattern=pattern
     )
 
 

@@ -296,3 +296,11 @@ def test_reports_read_a_day_partitioned_access_table(spark, data_root, workdir):
     assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in flat.collect()]
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_stream_jobs_take_a_table_kept_as_a_folder(spark, data_root, workdir):
+    edge = spark.read.parquet(f"{data_root}/sf0.001/edge_log_lines.parquet")
+    edge.repartition(3).write.parquet(f"{workdir}/data/edge_log_lines.parquet")
+    table = streaming.streaming_raw_log_ingest(spark, f"{workdir}/data", f"{workdir}/w")
+    records, _ = log_jobs.accepted_raw_records(edge)
+    assert_same_rows(spark_rows(table), spark_rows(records))
