@@ -65,9 +65,13 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no): re-shipped copies of a line are dropped.
 
     Partial aggregation removes copies inside each task before the shuffle.
-    Equal text at different positions is kept.
+    Equal text at different positions is kept. Lines without a number (read
+    from plain text) cannot be told apart from their copies and all stay.
     """
-    return lines.dropDuplicates(["file", "line_no"])
+    # An unnumbered line gets a position of its own below every line number.
+    position = F.coalesce(F.col("line_no"), F.lit(-1) - F.monotonically_increasing_id())
+    keyed = lines.withColumn("_position", position)
+    return keyed.dropDuplicates(["file", "_position"]).drop("_position")
 
 
 def dedupe_shipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def late_lines(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     keyed = accepted.select(
         "file", "line_no", ship_day().alias("ship_day"), F.col("day").alias("event_day")
     )
-    distinct = keyed.dropDuplicates(["file", "line_no"])
+    distinct = dedupe_lines(keyed)
     return (
         distinct.groupBy("ship_day", "event_day")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -121,7 +125,7 @@ def pop_traffic(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     records, _ = accepted_raw_records(
         lines, "quarantine", tz, ["file", "line_no", "day", "hit", "size"]
     )
-    distinct = records.dropDuplicates(["file", "line_no"])
+    distinct = dedupe_lines(records)
     is_hit = F.col("hit") == F.lit("HIT")
     return (
         distinct.groupBy(edge_pop().alias("pop"), "day")

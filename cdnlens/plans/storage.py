@@ -125,7 +125,8 @@ def merge_shipped_batch(
     kept, and the batch's rows (one per key) are written over them. Only
     those day folders are read. Merging the same batch again gives the same
     target. ``ship_days`` names the batch's shipping days when the caller
-    knows them, which saves a pass over the batch.
+    knows them, which saves a pass over the batch. Lines need their line
+    number: the key is what makes a re-shipped line replace its earlier copy.
     """
     incoming = (
         batch.select("file", "line_no", "value")

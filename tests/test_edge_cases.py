@@ -245,3 +245,12 @@ def test_error_urls_and_origin(spark):
     assert errors == [("d1", 1, "u", 2, 1)]
     origin = [tuple(r) for r in R.origin_traffic_by_url(access).collect()]
     assert origin == [(1, "u", 2, 2)]
+
+
+def test_dedupe_keeps_unnumbered_lines(spark):
+    lines = spark.createDataFrame(
+        [("f", 1, "a"), ("f", 1, "a"), ("f", 2, "a"), ("t", None, "x"), ("t", None, "x")],
+        "file string, line_no bigint, value string",
+    )
+    got = sorted(tuple(r) for r in log_jobs.dedupe_lines(lines).collect())
+    assert got == [("f", 1, "a"), ("f", 2, "a"), ("t", None, "x"), ("t", None, "x")]
