@@ -117,6 +117,16 @@ def approx_top_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return R.most_requested_urls_per_day(_access(spark, data_dir), k)
 
 
+def register_access_logs(
+    spark: SparkSession, table_path: str, view: str = R.ACCESS_VIEW
+) -> DataFrame:
+    """Register a stored access table as a SQL view (``access_logs``) for
+    ad-hoc queries; a ``day`` filter in the SQL prunes the day folders."""
+    stored = scan_day_partitions(spark, table_path)
+    stored.createOrReplaceTempView(view)
+    return stored
+
+
 def top_daily_traffic(
     spark: SparkSession, table_path: str, day: str = DEFAULT_DAY, k: int = 20, form: str = "table"
 ) -> DataFrame:

@@ -304,3 +304,18 @@ def test_stream_jobs_take_a_table_kept_as_a_folder(spark, data_root, workdir):
     table = streaming.streaming_raw_log_ingest(spark, f"{workdir}/data", f"{workdir}/w")
     records, _ = log_jobs.accepted_raw_records(edge)
     assert_same_rows(spark_rows(table), spark_rows(records))
+
+
+def test_registered_view_prunes_days(spark, data_root, workdir):
+    from cdnlens.plans import reports
+
+    access = spark.read.parquet(f"{data_root}/odd/access_log.parquet")
+    write_day_partitions(access, f"{workdir}/t")
+    reports.register_access_logs(spark, f"{workdir}/t")
+    df = spark.sql(
+        "SELECT url, sum(size) AS bytes FROM access_logs WHERE day = :day GROUP BY url",
+        args={"day": "20250307"},
+    )
+    expected = access.where(F.col("day") == "20250307").groupBy("url").agg(F.sum("size"))
+    assert_same_rows(spark_rows(df), spark_rows(expected))
+    assert "PartitionFilters: [isnotnull(day" in df._jdf.queryExecution().executedPlan().toString()
