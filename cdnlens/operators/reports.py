@@ -258,10 +258,11 @@ PERCENTILES = (0.5, 0.9, 0.99)
 
 
 def _rank_needed(p: float, n: Column) -> Column:
-    """ceil(p * n) in exact integer arithmetic."""
+    """ceil(p * n) in exact arithmetic: p as a fraction, decimals, no doubles."""
     frac = Fraction(str(p))
     num, den = frac.numerator, frac.denominator
-    return F.floor((n * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("bigint")
+    scaled = (n.cast("decimal(38,0)") * F.lit(num) + F.lit(den - 1)).cast("decimal(38,0)")
+    return F.floor(scaled / F.lit(den).cast("decimal(38,0)")).cast("bigint")
 
 
 def response_time_percentiles(

@@ -64,14 +64,16 @@ def raw_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no): re-shipped copies of a line are dropped.
 
-    Partial aggregation removes copies inside each task before the shuffle.
+    Copies of a shipped line are identical in every column, so removing
+    whole-row repeats keeps one row per (file, line_no); as a hash aggregate
+    keyed on the row, it removes copies inside each task before the shuffle.
     Equal text at different positions is kept. Lines without a number (read
     from plain text) cannot be told apart from their copies and all stay.
     """
     # An unnumbered line gets a position of its own below every line number.
     position = F.coalesce(F.col("line_no"), F.lit(-1) - F.monotonically_increasing_id())
     keyed = lines.withColumn("_position", position)
-    return keyed.dropDuplicates(["file", "_position"]).drop("_position")
+    return keyed.distinct().drop("_position")
 
 
 def dedupe_shipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:

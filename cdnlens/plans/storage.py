@@ -122,7 +122,8 @@ def merge_shipped_batch(
     The target is stored by shipping day (taken from the file path), and a
     key's shipping day never changes, so a batch only rewrites the days it
     ships: existing rows of those days whose key is not in the batch are
-    kept, and the batch's rows (one per key) are written over them. Only
+    kept, and the batch's rows (one per key: copies of a shipped line are
+    identical) are written over them. Only
     those day folders are read. Merging the same batch again gives the same
     target. ``ship_days`` names the batch's shipping days when the caller
     knows them, which saves a pass over the batch. Lines need their line
@@ -130,7 +131,7 @@ def merge_shipped_batch(
     """
     incoming = (
         batch.select("file", "line_no", "value")
-        .dropDuplicates(["file", "line_no"])
+        .distinct()
         .withColumn("ship_day", ship_day())
     )
     existing = _read_merged(spark, target)
