@@ -47,7 +47,9 @@ def _toward_smaller(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def grouped(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def grouped(
+    buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], rounds: int = 3
+) -> DataFrame:
     """Group nodes that share a bucket and pass ``confirm``.
 
     ``buckets`` has ``bucket, node``; ``confirm`` takes pairs ``a, b`` and
@@ -55,40 +57,32 @@ def grouped(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Da
     is not the smallest of its group.
 
     The first round compares each node with the smallest and the largest node
-    of its buckets. Later rounds take up the buckets whose nodes are not in one
-    group yet: the smallest node outside the group of the one before is
-    compared with the others that are left, until no bucket has any.
+    of its buckets, which covers buckets of up to three. Each later round takes
+    up the buckets whose nodes are not in one group yet, and compares every
+    node with the first node of another group, in an order of that round. Two
+    relatives are missed only if no round and no bucket they share links them,
+    directly or through others.
     """
+    buckets = stored(buckets, "buckets")
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = stored(
         buckets.join(ends.where("low < high"), "bucket").select("bucket", "node", "low", "high"),
-        "buckets",
+        "shared-buckets",
     )
     pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     links = stored(confirm(_toward_smaller(pairs.where("a <> b"))), "confirmed")
-    left = shared.select("bucket", "node", F.col("low").alias("leader"))
-    while True:
-        groups = connected(links)
-        roots = groups.select(F.col("node").alias("of"), "root")
-        placed = left.join(roots, left["node"] == roots["of"], "left").select(
-            "bucket", "node", "leader", F.coalesce("root", "node").alias("group")
-        )
-        placed = placed.join(
-            roots.withColumnRenamed("root", "leader_root"), F.col("leader") == F.col("of"), "left"
-        ).where(F.col("group") != F.coalesce("leader_root", "leader"))
-        placed = stored(placed.select("bucket", "node", "group"), "buckets")
-        leaders = placed.groupBy("bucket").agg(
-            F.min(F.struct("node", "group")).alias("first"),
-            (F.min("group") < F.max("group")).alias("open"),
+    groups = connected(links)
+    for turn in range(1, rounds):
+        placed = shared.join(groups, "node", "left").select(
+            "bucket", "node", F.coalesce("root", "node").alias("group")
         )
-        left = placed.join(leaders.where("open"), "bucket").select(
-            "bucket", "node", F.col("first.node").alias("leader"), "group", "first"
+        key = F.struct(F.xxhash64("group", F.lit(turn)).alias("order"), "group", "node")
+        ends = placed.groupBy("bucket").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+        left = placed.join(ends.where("first.group <> last.group"), "bucket")
+        other = F.when(F.col("group") == F.col("first.group"), F.col("last.node")).otherwise(
+            F.col("first.node")
         )
-        pairs = left.where(F.col("group") != F.col("first.group")).select(
-            F.col("node").alias("a"), F.col("leader").alias("b")
-        )
-        pairs = stored(_toward_smaller(pairs), "pairs")
-        if pairs.isEmpty():
-            return groups
-        links = stored(links.union(confirm(pairs)), "confirmed")
-        left = stored(left.select("bucket", "node", "leader"), "buckets")
+        pairs = left.select(F.col("node").alias("a"), other.alias("b"))
+        links = stored(links.union(confirm(_toward_smaller(pairs))), "confirmed")
+        groups = connected(links)
+    return groups
