@@ -192,7 +192,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
                 ["doc_id", "held_out", "lang_pred", "score"],
             )
 
-    return docs.select("doc_id", "held_out", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint"), "held_out", "text").mapInArrow(
         identify, "doc_id bigint, held_out boolean, lang_pred string, score double"
     )
 
