@@ -1,29 +1 @@
 """Column expressions used by the operators; all run inside the JVM."""
-
-from cdnlens.functions.logtime import (
-    day_key,
-    log_time_epoch_ms,
-    log_time_is_readable,
-    offset_millis,
-    wall_clock_text,
-)
-from cdnlens.functions.text import (
-    is_int32_text,
-    is_int64_text,
-    split_tokens,
-    strip_double_quotes,
-    strip_outer_quotes,
-)
-
-__all__ = [
-    "day_key",
-    "is_int32_text",
-    "is_int64_text",
-    "log_time_epoch_ms",
-    "log_time_is_readable",
-    "offset_millis",
-    "split_tokens",
-    "strip_double_quotes",
-    "strip_outer_quotes",
-    "wall_clock_text",
-]

@@ -33,7 +33,7 @@ def split_tokens(c: ColumnOrName, sep: str) -> Column:
     )
 
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def is_int64_text(c: ColumnOrName) -> Column:

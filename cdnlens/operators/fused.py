@@ -26,7 +26,6 @@ _F = "_fields"
 
 # Reasons that stop a line from becoming a record, and the one warning.
 FATAL_FUSED_REASONS = ("too_few_fields", "bad_integer", "short_time")
-WARNING_FUSED_REASONS = ("extra_fields",)
 
 
 def _f(i: int) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from cdnlens.schemas import PEOPLE_SCHEMA
 from cdnlens.sources.files import read_json_lines
 
 
-def people_from_json_lines(lines: DataFrame) -> DataFrame:
+def people_from_json_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``name string, age double`` from JSON Lines text, one row per line.
 
     An integer age is exact, a fractional one kept; a missing, null or
     non-numeric age is null, and a line that is not a JSON object gives a
-    row of nulls.
+    row of nulls. Columns named in ``keep`` come first.
     """
-    return read_json_lines(lines.sparkSession, lines, PEOPLE_SCHEMA)
+    return read_json_lines(lines.sparkSession, lines, PEOPLE_SCHEMA, keep=keep)
 
 
 def people_with_offset(people: DataFrame, offset: float = 10) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +20,3 @@ def fail_on_reason(df: DataFrame, reason: Column, what: str) -> DataFrame:
     """
     message = F.concat(F.lit(f"malformed {what}: "), reason)
     return df.where(F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
-
-
-def split_by_reason(
-    df: DataFrame, reason_col: str, good_cols: Sequence[str], reject_cols: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (no reason) and rejected rows (with their reason)."""
-    good = df.where(F.col(reason_col).isNull()).select(*good_cols)
-    rejects = df.where(F.col(reason_col).isNotNull()).select(*reject_cols)
-    return good, rejects

@@ -53,7 +53,9 @@ def people_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_sorted_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _people(spark, data_dir).orderBy(F.col("age").asc_nulls_first())
+    """People by age; file order among equal ages, so that a common age can be split over tasks."""
+    people = TB.people_from_json_lines(read_table(spark, data_dir, "person_json"), ["line_id"])
+    return people.orderBy(F.col("age").asc_nulls_first(), "line_id").select("name", "age")
 
 
 def people_first_row(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
@@ -109,10 +111,21 @@ def people_json_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def young_people_from_text(
-    spark: SparkSession, data_dir: str, max_age_exclusive: int = 23, on_error: str = "quarantine"
+    spark: SparkSession,
+    data_dir: str,
+    max_age_exclusive: int = 23,
+    on_error: str = "quarantine",
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """``id, name, age`` of well-formed ``person_text`` lines with age below 23."""
-    records, _ = TB.people_from_delimited(read_table(spark, data_dir, "person_text"), on_error)
+    """``id, name, age`` of well-formed ``person_text`` lines with age below 23.
+
+    Malformed lines are written to the ``quarantine`` folder with their
+    reason, or stop the job with ``on_error='fail'``.
+    """
+    lines = read_table(spark, data_dir, "person_text")
+    records, rejects = TB.people_from_delimited(lines, on_error)
+    if rejects is not None:
+        rejects.write.parquet(quarantine or scratch_path(spark, "people-quarantine"))
     return records.where(F.col("age") < F.lit(max_age_exclusive))
 
 

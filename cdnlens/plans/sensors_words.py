@@ -1,65 +1,72 @@
 """Sensor readings from CSV text and token counts over free text.
 
 ``sensor_csv`` keeps CSV text one line per row, in file order by
-``line_id``; its first line is the header and any line equal to it is a
-header too. ``word_lines`` holds free text with comma-separated tokens.
+``line_id``; lines equal to the header are no readings. ``word_lines`` holds free text with comma-separated tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cdnlens.operators import tables as TB
-from cdnlens.sources.files import scan_csv, stage_lines_as_text
 from cdnlens.sources.tables import read_table
-from cdnlens.sources.workspace import scratch_path
 
 # Every field as text; types are applied per column where a job needs them.
+SENSOR_HEADER = "reading_id,ts,sensor,value,unit"
 SENSOR_TEXT_SCHEMA = "reading_id string, ts string, sensor string, value string, unit string"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def _header_and_readings(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    lines = read_table(spark, data_dir, "sensor_csv")
-    # The header is the first line in file order: one row reaches the driver.
-    header = lines.orderBy("line_id").select("value").first()["value"]
-    return header, lines.where(F.col("value") != F.lit(header))
+def _reading_lines(spark: SparkSession, data_dir: str, header: str) -> DataFrame:
+    return read_table(spark, data_dir, "sensor_csv").where(F.col("value") != F.lit(header))
 
 
-def sensor_readings(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
-    """Readings with the header's column names and types inferred by Spark.
+def sensor_readings(spark: SparkSession, data_dir: str, header: str = SENSOR_HEADER) -> DataFrame:
+    """Readings with the header's column names and types inferred from all lines.
 
-    Header lines are removed and the other lines are laid out as text files
-    under ``staging`` for Spark's CSV type inference. Every reading line is
-    then parsed by ``from_csv`` with the header's names and those types, so
-    each line gives one row whatever its shape. Quoted fields may hold
-    commas; an empty field is null.
+    Lines equal to ``header`` are left out; every other line gives one row.
+    Quoted fields may hold commas and an empty field is null. A column is
+    ``bigint``, ``double`` or ``timestamp`` if all its values are, and text
+    otherwise. ``sensor`` is a name and stays text, so ``007`` and ``7`` differ.
     """
-    header, readings = _header_and_readings(spark, data_dir)
-    staging = staging or scratch_path(spark, "sensor-csv-text")
-    stage_lines_as_text(readings, staging)
-    inferred = [f.dataType for f in scan_csv(spark, staging, header=False).schema.fields]
     names = [n.strip() for n in header.split(",")]
-    ddl = ", ".join(
-        f"`{name}` {(inferred[i] if i < len(inferred) else T.StringType()).simpleString()}"
-        for i, name in enumerate(names)
-    )
-    parsed = readings.select(F.from_csv("value", ddl).alias("r"))
-    return parsed.select(*[F.col("r").getField(n).alias(n) for n in names])
-
-
-def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sensor, count``: readings per exact sensor text, null sensor a group."""
-    return sensor_readings(spark, data_dir).groupBy("sensor").agg(
-        F.count(F.lit(1)).alias("count")
+    text_schema = ", ".join(f"`{n}` string" for n in names)
+    rows = _reading_lines(spark, data_dir, header).select(F.from_csv("value", text_schema).alias("r"))
+    rows = rows.select("r.*")
+    types = ("bigint", "double", "timestamp")
+    fits = rows.agg(
+        *[
+            F.coalesce(
+                F.bool_and(F.col(n).isNull() | F.col(n).try_cast(t).isNotNull()), F.lit(False)
+            ).alias(f"{n} {t}")
+            for n in names
+            for t in types
+        ]
+    ).first()
+    inferred = {n: next((t for t in types if fits[f"{n} {t}"]), "string") for n in names}
+    inferred["sensor"] = "string"
+    return rows.select(*[F.col(n).try_cast(inferred[n]).alias(n) for n in names])
+
+
+def sensor_counts(
+    spark: SparkSession, data_dir: str, total: Observation | None = None
+) -> DataFrame:
+    """``sensor, count``: readings per exact sensor text, null sensor a group.
+
+    The total number of readings goes to ``total`` as ``readings`` when the
+    result is computed, at no extra pass.
+    """
+    readings = sensor_readings(spark, data_dir)
+    readings = readings.observe(
+        total or Observation("sensor readings"), F.count(F.lit(1)).alias("readings")
     )
+    return readings.groupBy("sensor").agg(F.count(F.lit(1)).alias("count"))
 
 
 def sensor_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``count``: every non-header line, however malformed."""
-    _, readings = _header_and_readings(spark, data_dir)
+    readings = _reading_lines(spark, data_dir, SENSOR_HEADER)
     return readings.agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -71,7 +78,7 @@ def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     without a time are left out, and the statistics use the readings whose
     value is a number.
     """
-    _, readings = _header_and_readings(spark, data_dir)
+    readings = _reading_lines(spark, data_dir, SENSOR_HEADER)
     rows = readings.select(F.from_csv("value", SENSOR_TEXT_SCHEMA).alias("r")).select("r.*")
     value = F.when(F.col("value").rlike(_NUMBER), F.col("value").try_cast("double"))
     dated = rows.where(F.col("ts").isNotNull() & (F.col("ts") != "")).select(

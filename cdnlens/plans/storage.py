@@ -7,6 +7,7 @@ job is about: a whole table, chosen day folders, or one shipping day.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from cdnlens.plans.log_jobs import accepted_fused_records, ship_day
 from cdnlens.schemas import ACCESS_LOG_COLUMNS, SHIPPED_LINES_SCHEMA
-from cdnlens.sources.files import scan_day_partitions, write_day_partitions, write_json_append
+from cdnlens.sources.files import replace_folder, scan_day_partitions, write_day_partitions, write_json_append
 from cdnlens.sources.tables import read_table, table_path
 from cdnlens.sources.workspace import scratch_path
 
@@ -45,12 +46,17 @@ def compact_day_files(
 
     Each day is spread over at most ``max_files_per_day`` writer tasks (a
     heavy day still over several), so it ends with at most that many files.
-    The rows are unchanged. The new copy becomes visible when the write job
-    commits, so readers see either no new table or a whole one; readers of
-    ``table_path`` are not disturbed. Returns the compacted table.
+    The rows are unchanged. The new copy is written beside the target, under a
+    hidden name, and takes its place with one folder rename, so readers see the
+    old table, for a moment none, or the whole new one. Object stores do not
+    rename folders in one step. A table that was at ``target`` before stays
+    beside it under a hidden name. Returns the compacted table.
     """
     stored = scan_day_partitions(spark, table_path)
-    write_day_partitions(stored, target, max_files_per_day=max_files_per_day)
+    folder, _, name = target.rstrip("/").rpartition("/")
+    hidden = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_day_partitions(stored, hidden, max_files_per_day=max_files_per_day)
+    replace_folder(spark, hidden, target)
     return scan_day_partitions(spark, target)
 
 
@@ -110,7 +116,9 @@ _MERGED_SCHEMA = T.StructType(
 def _read_merged(spark: SparkSession, target: str) -> DataFrame | None:
     try:
         return spark.read.schema(_MERGED_SCHEMA).parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -146,7 +154,9 @@ def merge_shipped_batch(
         kept = current.join(incoming.select("file", "line_no"), ["file", "line_no"], "left_anti")
         # The target is read and rewritten: cut the lineage first so a retried
         # task never reads files the overwrite has replaced.
-        merged = kept.unionByName(incoming).checkpoint()
+        cut = scratch_path(spark, "merged-days")
+        kept.unionByName(incoming).write.parquet(cut)
+        merged = spark.read.schema(_MERGED_SCHEMA).parquet(cut)
     (
         merged.select("file", "line_no", "value", "ship_day")
         .write.mode("overwrite")
@@ -162,14 +172,29 @@ def upsert_shipped_lines(
     """Merge ``edge_log_lines`` into a keyed table one shipping day at a time,
     in day order; returns ``file, line_no, value`` of the final target.
 
-    The lines are first laid out by shipping day in one pass, so each batch
-    then reads only its own folder instead of scanning the whole source.
+    Days that the target lacks have nothing to merge with and are written
+    together in one pass. If it has others, those lines are laid out by
+    shipping day first, so each batch reads only its own folder.
     """
     target = target or scratch_path(spark, "shipped-lines")
     batches = work_dir or scratch_path(spark, "shipped-batches")
-    lines = read_table(spark, data_dir, "edge_log_lines")
+    lines = read_table(spark, data_dir, "edge_log_lines").withColumn("ship_day", ship_day())
+    existing = _read_merged(spark, target)
+    known = []
+    if existing is not None:
+        known = [r["ship_day"] for r in existing.select("ship_day").distinct().collect()]
+    fresh = lines.where(F.col("ship_day").isNull() | ~F.col("ship_day").isin(known))
+    (
+        fresh.select("file", "line_no", "value", "ship_day")
+        .distinct()
+        .write.mode("append")
+        .partitionBy("ship_day")
+        .parquet(target)
+    )
+    if not known:
+        return spark.read.schema(_MERGED_SCHEMA).parquet(target).select("file", "line_no", "value")
     (
-        lines.withColumn("ship_day", ship_day())
+        lines.where(F.col("ship_day").isin(known))
         .hint("rebalance", "ship_day")
         .write.mode("errorifexists")
         .partitionBy("ship_day")

@@ -31,14 +31,6 @@ SHIPPED_LINES_SCHEMA = T.StructType(
     ]
 )
 
-# Numbered text lines of a single source (JSON Lines, CSV, free text).
-NUMBERED_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
 # The two fields the people examples use; other JSON keys are ignored.
 PEOPLE_SCHEMA = T.StructType(
     [

@@ -1,33 +1 @@
 """Readers, writers and the working-folder helper."""
-
-from cdnlens.sources.files import (
-    read_json_lines,
-    scan_csv,
-    scan_day_partitions,
-    scan_json,
-    scan_parquet,
-    scan_text,
-    stage_lines_as_text,
-    write_day_partitions,
-    write_json_append,
-    write_text,
-)
-from cdnlens.sources.tables import read_table, table_path
-from cdnlens.sources.workspace import scratch_path, work_root
-
-__all__ = [
-    "read_json_lines",
-    "read_table",
-    "scan_csv",
-    "scan_day_partitions",
-    "scan_json",
-    "scan_parquet",
-    "scan_text",
-    "scratch_path",
-    "stage_lines_as_text",
-    "table_path",
-    "work_root",
-    "write_day_partitions",
-    "write_json_append",
-    "write_text",
-]

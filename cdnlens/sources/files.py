@@ -6,9 +6,10 @@ file reader. Sinks take the output path from the caller.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +18,7 @@ from cdnlens.schemas import ACCESS_LOG_SCHEMA
 
 def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row per line of a file or a folder of part files: ``value string``."""
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def scan_json(
@@ -67,7 +68,12 @@ def scan_day_partitions(
 
 def write_text(df: DataFrame, path: str, column: str = "value") -> None:
     """One line per row; refuses to write over an existing target."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path)
+    (
+        df.select(F.col(column).cast("string").alias("value"))
+        .write.mode("errorifexists")
+        .option("lineSep", "\n")
+        .text(path)
+    )
 
 
 def write_day_partitions(
@@ -121,13 +127,37 @@ def stage_lines_as_text(lines: DataFrame, path: str, column: str = "value") -> s
 
 
 def read_json_lines(
-    spark: SparkSession, lines: DataFrame, schema: T.StructType | str, column: str = "value"
+    spark: SparkSession, lines: DataFrame, schema: T.StructType | str, column: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:
     """Parse a column of JSON Lines text with a declared schema.
 
-    A line that is not a JSON object gives a row whose fields are all null; a
-    field of the wrong kind is null while the others are kept.
+    A line that is not a JSON object, or has text after it, gives a row whose
+    fields are all null; a field of the wrong kind is null while the others
+    are kept. ``NaN`` and ``Infinity`` are no numbers.
+    """
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.when(is_one_object(F.col(column)), F.col(column)), schema, options)
+    return lines.select(*keep, parsed.alias("_json")).select(*keep, "_json.*")
+
+
+def is_one_object(line: Column) -> Column:
+    """Whether nothing but white space follows the object that a JSON line starts with.
+
+    The parser stops at the end of the first value. Only lines that could hold
+    a second object are parsed in full to find out.
     """
-    parsed = F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("_json")).select("_json.*")
+    doubtful = line.rlike(r"\}\s*\{")
+    return line.rlike(r"\}\s*\z") & (~doubtful | F.try_parse_json(line).isNotNull())
+
+
 
+def replace_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move folder ``source`` to ``target``; one that is there is set aside under a hidden name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    old, new = path(target), path(source)
+    store = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    aside = path(old.getParent(), f".{old.getName()}-{uuid.uuid4().hex[:12]}")
+    if store.exists(old) and not store.rename(old, aside):
+        raise OSError(f"could not set {target} aside")
+    if not store.rename(new, old):
+        raise OSError(f"could not move {source} to {target}")

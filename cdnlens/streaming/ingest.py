@@ -25,6 +25,7 @@ from cdnlens.plans.log_jobs import (
 )
 from cdnlens.schemas import ACCESS_LOG_COLUMNS, ACCESS_LOG_SCHEMA, SHIPPED_LINES_SCHEMA
 from cdnlens.operators import rawlog as RL
+from cdnlens.operators.layout import bounded_day_layout
 from cdnlens.sources.tables import table_path
 from cdnlens.sources.workspace import scratch_path
 
@@ -92,11 +93,13 @@ def start_table_ingest(
     quarantine_path: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    max_files_per_day: int = 4,
 ) -> list[StreamingQuery]:
     """Append ``records`` to a day-partitioned Parquet table and ``rejects`` to
-    a quarantine folder, each query with its own checkpoint."""
+    a quarantine folder, each query with its own checkpoint. A batch adds at
+    most ``max_files_per_day`` files to a day."""
     table_writer = (
-        records.select(*ACCESS_LOG_COLUMNS)
+        bounded_day_layout(records.select(*ACCESS_LOG_COLUMNS), max_files_per_day)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/table")
