@@ -143,12 +143,11 @@ def read_json_lines(
 def is_one_object(line: Column) -> Column:
     """Whether nothing but white space follows the object that a JSON line starts with.
 
-    The parser stops at the end of the first value. Only lines that could hold
-    a second object are parsed in full to find out.
+    The parser stops at the end of the first value. Inside an object, outside
+    its strings, only a comma or a closing bracket can follow a brace.
     """
-    doubtful = line.rlike(r"\}\s*\{")
-    return line.rlike(r"\}\s*\z") & (~doubtful | F.try_parse_json(line).isNotNull())
-
+    bare = F.regexp_replace(line, r'"(?:[^"\\]++|\\.)*+"', "")
+    return line.rlike(r"\}\s*\z") & ~bare.rlike(r"\}\s*[^\s,\]}]")
 
 
 def replace_folder(spark: SparkSession, source: str, target: str) -> None:
