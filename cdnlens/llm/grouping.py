@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from cdnlens.llm.shared import stored
 
 
+#: Takes pairs ``a, b`` and returns those that are similar enough.
+Confirm = Callable[[DataFrame], DataFrame]
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Distributed union-find: the smallest node reachable from each node of ``links (a, b)``.
 
@@ -48,13 +52,14 @@ def _toward_smaller(links: DataFrame) -> DataFrame:
 
 
 def grouped(
-    buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], rounds: int = 3
+    buckets: DataFrame, compare: Callable[[DataFrame], Confirm], rounds: int = 3
 ) -> DataFrame:
     """Group nodes that share a bucket and pass ``confirm``.
 
-    ``buckets`` has ``bucket, node``; ``confirm`` takes pairs ``a, b`` and
-    returns those that are linked. Returns ``node, root`` for every node that
-    is not the smallest of its group.
+    ``buckets`` has ``bucket, node`` and is read twice. ``compare`` is called
+    once, with every ``node`` that shares a bucket, and returns the function
+    that takes pairs ``a, b`` and gives back those that are linked. Returns
+    ``node, root`` for every node that is not the smallest of its group.
 
     The first round compares each node with the smallest and the largest node
     of its buckets, which covers buckets of up to three. Each later round takes
@@ -63,12 +68,14 @@ def grouped(
     relatives are missed only if no round and no bucket they share links them,
     directly or through others.
     """
-    buckets = stored(buckets, "buckets")
+    # One shuffle serves both the aggregation and the join; its rows are two numbers each.
+    buckets = buckets.repartition("bucket")
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = stored(
         buckets.join(ends.where("low < high"), "bucket").select("bucket", "node", "low", "high"),
         "shared-buckets",
     )
+    confirm = compare(shared.select("node").distinct())
     pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     links = stored(confirm(_toward_smaller(pairs.where("a <> b"))), "confirmed")
     groups = connected(links)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnlens.llm.grouping import grouped
+from cdnlens.llm.grouping import Confirm, grouped
 from cdnlens.llm.shared import stored, text_or_empty
 from cdnlens.llm.slices import split_words, text_slices
 from cdnlens.sources.tables import read_table
@@ -166,22 +166,22 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     )
     buckets = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def compare(nodes: DataFrame) -> Confirm:
         # Copies of a text have the same shingles; any one of them will do.
-        sets = (
-            sketches.join(needed, "node", "left_semi")
-            .groupBy("node")
-            .agg(F.first("shingles").alias("shingles"))
+        sets = sketches.select("node", "shingles").join(nodes, "node", "left_semi")
+        sets = stored(
+            sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "compared-shingles"
         )
-        return (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+        return lambda pairs: (
+            pairs.join(left, "a")
+            .join(right, "b")
             .select("a", "b", "left", "right")
             .mapInArrow(_similar, "a bigint, b bigint")
         )
 
-    return grouped(buckets, confirm)
+    return grouped(buckets, compare)
 
 
 def _classes(rows: DataFrame, groups: DataFrame) -> DataFrame:
