@@ -64,7 +64,8 @@ def grouped(
     The first round compares each node with the smallest and the largest node
     of its buckets, which covers buckets of up to three. Each later round takes
     up the buckets whose nodes are not in one group yet, and compares every
-    node with the first node of another group, in an order of that round. Two
+    node with the first node of another group, in an order of that round. No
+    pair is compared twice. Two
     relatives are missed only if no round and no bucket they share links them,
     directly or through others.
     """
@@ -77,8 +78,8 @@ def grouped(
     )
     confirm = compare(shared.select("node").distinct())
     pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    links = stored(confirm(_toward_smaller(pairs.where("a <> b"))), "confirmed")
-    groups = connected(links)
+    tried = stored(_toward_smaller(pairs.where("a <> b")), "pairs")
+    groups = connected(confirm(tried))
     for turn in range(1, rounds):
         placed = shared.join(groups, "node", "left").select(
             "bucket", "node", F.coalesce("root", "node").alias("group")
@@ -89,7 +90,10 @@ def grouped(
         other = F.when(F.col("group") == F.col("first.group"), F.col("last.node")).otherwise(
             F.col("first.node")
         )
-        pairs = left.select(F.col("node").alias("a"), other.alias("b"))
-        links = stored(links.union(confirm(_toward_smaller(pairs))), "confirmed")
-        groups = connected(links)
+        pairs = _toward_smaller(left.select(F.col("node").alias("a"), other.alias("b")))
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = stored(confirm(pairs), "confirmed")
+        if not links.isEmpty():
+            groups = connected(groups.select("node", "root").union(links).toDF("a", "b"))
+        tried = tried.union(pairs)
     return groups
