@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = [
     "edge_log_lines",
+    "shipped_files",
     "fused_lines",
     "access_log",
     "person_json",

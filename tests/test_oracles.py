@@ -2,7 +2,7 @@
 
 import pytest
 
-from cdnlens.plans import log_jobs, people, reports, sensors_words, storage
+from cdnlens.plans import deliveries, log_jobs, people, reports, sensors_words, storage
 from cdnlens.streaming import ingest as streaming
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -13,6 +13,7 @@ CASES = {
     "raw_line_rejects": (log_jobs.raw_line_rejects, log_jobs.RAW_LINE_REJECTS_SQL),
     "dedupe_shipped_lines": (log_jobs.dedupe_shipped_lines, log_jobs.DEDUPE_SHIPPED_LINES_SQL),
     "late_lines_by_day": (log_jobs.late_lines_by_day, log_jobs.LATE_LINES_BY_DAY_SQL),
+    "audit_shipped_files": (deliveries.audit_shipped_files, deliveries.AUDIT_SHIPPED_FILES_SQL),
     "normalize_log_lines": (log_jobs.normalize_log_lines, log_jobs.NORMALIZE_LOG_LINES_SQL),
     "ingest_raw_logs_direct": (
         log_jobs.ingest_raw_logs_direct,
