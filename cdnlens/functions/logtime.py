@@ -75,3 +75,17 @@ def wall_clock_text(epoch_ms: ColumnOrName, tz: str = "+08:00") -> Column:
 def day_key(time_text: ColumnOrName) -> Column:
     """``yyyyMMdd`` from the first ten characters of ``yyyy-MM-dd …`` text."""
     return F.translate(F.substring(_col(time_text), 1, 10), "-", "")
+
+
+def wall_clock_seconds(time_text: ColumnOrName) -> Column:
+    """Seconds between 1970-01-01 00:00:00 and ``yyyy-MM-dd HH:mm:ss`` text on the same clock.
+
+    Null when the text is not a time.
+    """
+    # Read as UTC: a difference of zone-less timestamps would pass through the session zone.
+    return F.unix_seconds(F.concat(_col(time_text), F.lit("Z")).try_cast("timestamp"))
+
+
+def seconds_as_text(seconds: ColumnOrName) -> Column:
+    """The inverse of :func:`wall_clock_seconds`."""
+    return wall_clock_text(_col(seconds) * 1000, "Z")

@@ -10,12 +10,12 @@ Requests count rows, repeats included; byte sums ignore null sizes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdnlens.functions.logtime import day_key
+from cdnlens.operators.percentiles import counted_percentiles
 from cdnlens.operators.ranking import top_k, top_k_per_group
 
 DEFAULT_DAY = "20250307"
@@ -257,14 +257,6 @@ def derive_day_key(access: DataFrame) -> DataFrame:
 PERCENTILES = (0.5, 0.9, 0.99)
 
 
-def _rank_needed(p: float, n: Column) -> Column:
-    """ceil(p * n) in exact arithmetic: p as a fraction, decimals, no doubles."""
-    frac = Fraction(str(p))
-    num, den = frac.numerator, frac.denominator
-    scaled = (n.cast("decimal(38,0)") * F.lit(num) + F.lit(den - 1)).cast("decimal(38,0)")
-    return F.floor(scaled / F.lit(den).cast("decimal(38,0)")).cast("bigint")
-
-
 def response_time_percentiles(
     access: DataFrame, percentiles: Sequence[float] = PERCENTILES
 ) -> DataFrame:
@@ -272,29 +264,22 @@ def response_time_percentiles(
 
     ``pXX`` is the smallest value with at least ceil(p·n) values at or below
     it. Values are first counted per (day, value), which collapses repeats
-    before the shuffle; the running count then walks one day's distinct
-    values in order. Columns: ``day, samples, p50, p90, p99, max_rt``.
+    before the shuffle. Columns: ``day, samples, p50, p90, p99, max_rt``.
     """
     counts = (
         access.where(F.col("responseTime").isNotNull())
         .groupBy("day", "responseTime")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    running = Window.partitionBy("day").orderBy("responseTime").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    whole = Window.partitionBy("day")
-    cum = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn(
-        "_n", F.sum("_c").over(whole)
+    totals = counts.groupBy("day").agg(
+        F.sum("n").alias("samples"), F.max("responseTime").alias("max_rt")
     )
-    picks = [
-        F.min(F.when(F.col("_cum") >= _rank_needed(p, F.col("_n")), F.col("responseTime"))).alias(
-            _pct_name(p)
-        )
-        for p in percentiles
-    ]
-    return cum.groupBy("day").agg(
-        F.max("_n").alias("samples"), *picks, F.max("responseTime").alias("max_rt")
+    found = counted_percentiles(counts, "day", "responseTime", percentiles, width=1000)
+    return totals.join(found, "day").select(
+        "day",
+        "samples",
+        *[F.get("found", F.lit(i)).alias(_pct_name(p)) for i, p in enumerate(percentiles)],
+        "max_rt",
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnlens.operators import fused as FU
@@ -112,6 +112,19 @@ def late_lines_by_day(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ)
     return late_lines(_edge_lines(spark, data_dir), tz)
 
 
+def distinct_requests(
+    lines: DataFrame, columns: Sequence[str], outputs: Sequence[Column], tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """``outputs`` of every accepted raw line with a readable time, each shipped line once.
+
+    ``columns`` names the parsed fields that the outputs use. Only the line's
+    key and the outputs cross the shuffle that removes re-shipped copies.
+    """
+    wanted = dict.fromkeys(["file", "line_no", *columns, "reason"])
+    parsed = RL.parse_raw_lines(lines, tz, list(wanted)).where("reason is null")
+    return dedupe_lines(parsed.select("file", "line_no", *outputs))
+
+
 def edge_pop(file_col: str = "file"):
     """The edge point of presence that shipped a file: its first path segment."""
     return F.get(F.split(F.col(file_col), "/"), 0)
@@ -365,11 +378,33 @@ def staged_log_ingest(
     return scan_day_partitions(spark, f"{work_dir}/table")
 
 
+def restore_comma_fields(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """The typed table from staged lines, with commas in URLs and referers restored.
+
+    Lines whose shifted fields cannot be told apart go to ``quarantine`` with
+    the other malformed ones. Returns the stored rows.
+    """
+    target = target or scratch_path(spark, "restored-table")
+    quarantine = quarantine or scratch_path(spark, "restored-table-rejects")
+    lines = _fused_lines(spark, data_dir)
+    fatal = F.coalesce(FU.is_fatal_fused_reason(F.col("reason")), F.lit(False))
+    parsed = FU.parse_fused_lines(lines, [*ACCESS_LOG_COLUMNS, "reason"], FU.restored_fields)
+    write_day_partitions(parsed.where(~fatal).select(*ACCESS_LOG_COLUMNS), target)
+    flagged = FU.parse_fused_lines(lines, REJECT_COLUMNS, FU.restored_fields)
+    flagged.where(fatal).write.mode("overwrite").parquet(quarantine)
+    return scan_day_partitions(spark, target)
+
+
 # --- the same results in SQL, over tables named like the data files ------------
 # Tokens follow the split rules above; list positions are 1-based, so t[1] is
 # token 0. The log time is cut from after the first "[" to before the last "]".
 
-_RAW_TOKENS_CTE = r"""
+RAW_TOKENS_CTE = r"""
 tok AS (
   SELECT file, line_no, value,
          CASE WHEN value = '' THEN ['']
@@ -398,7 +433,7 @@ pr AS (
   FROM ep)
 """
 
-EXTRACT_LOG_FIELDS_SQL = "WITH " + _RAW_TOKENS_CTE + r"""
+EXTRACT_LOG_FIELDS_SQL = "WITH " + RAW_TOKENS_CTE + r"""
 SELECT file, line_no, t[1] AS ip, t[2] AS hit, t[3] AS response_time, lt AS log_time,
        replace(t[6], '"', '') AS method, t[7] AS url, replace(t[8], '"', '') AS protocol,
        t[9] AS status, t[10] AS size, replace(t[11], '"', '') AS referer,
@@ -406,11 +441,11 @@ SELECT file, line_no, t[1] AS ip, t[2] AS hit, t[3] AS response_time, lt AS log_
 FROM pr
 """
 
-LOG_TIME_TO_EPOCH_SQL = "WITH " + _RAW_TOKENS_CTE + "SELECT file, line_no, epoch_ms FROM pr"
+LOG_TIME_TO_EPOCH_SQL = "WITH " + RAW_TOKENS_CTE + "SELECT file, line_no, epoch_ms FROM pr"
 
-NORMALIZE_LOG_TIME_SQL = "WITH " + _RAW_TOKENS_CTE + "SELECT file, line_no, wall AS time FROM pr"
+NORMALIZE_LOG_TIME_SQL = "WITH " + RAW_TOKENS_CTE + "SELECT file, line_no, wall AS time FROM pr"
 
-RAW_LINE_REJECTS_SQL = "WITH " + _RAW_TOKENS_CTE + r"""
+RAW_LINE_REJECTS_SQL = "WITH " + RAW_TOKENS_CTE + r"""
 SELECT file, line_no, value, 'too_few_tokens' AS reason FROM tok WHERE len(t) < 11
 UNION ALL
 SELECT file, line_no, value, CASE WHEN NOT ints_ok THEN 'bad_integer' ELSE 'bad_time' END
@@ -421,7 +456,7 @@ _STAGED_VALUE = r"""concat_ws(',', t[1], t[2], t[3], wall, replace(t[6], '"', ''
   replace(t[8], '"', ''), t[9], t[10], replace(t[11], '"', ''),
   replace(array_to_string(t[12:], ' '), ',', ' ') || ')')"""
 
-NORMALIZE_LOG_LINES_SQL = "WITH " + _RAW_TOKENS_CTE + (
+NORMALIZE_LOG_LINES_SQL = "WITH " + RAW_TOKENS_CTE + (
     "SELECT file, line_no, " + _STAGED_VALUE + " AS value FROM pr"
 )
 
@@ -434,9 +469,9 @@ SELECT t[1] AS ip, '-' AS city, t[2] AS hit, CAST(t[3] AS BIGINT) AS "responseTi
 FROM pr WHERE ints_ok
 """
 
-INGEST_RAW_LOGS_DIRECT_SQL = "WITH " + _RAW_TOKENS_CTE + _DIRECT_RECORDS
+INGEST_RAW_LOGS_DIRECT_SQL = "WITH " + RAW_TOKENS_CTE + _DIRECT_RECORDS
 
-RAW_LOGS_TO_DAILY_TRAFFIC_SQL = "WITH " + _RAW_TOKENS_CTE + ", direct AS (" + _DIRECT_RECORDS + r""")
+RAW_LOGS_TO_DAILY_TRAFFIC_SQL = "WITH " + RAW_TOKENS_CTE + ", direct AS (" + _DIRECT_RECORDS + r""")
 SELECT day, url, CAST(sum(size) AS BIGINT) AS traffics FROM direct WHERE day = '20250307'
 GROUP BY day, url ORDER BY traffics DESC NULLS LAST, url ASC NULLS FIRST LIMIT 20
 """
@@ -445,7 +480,7 @@ DEDUPE_SHIPPED_LINES_SQL = """
 SELECT file, line_no, any_value(value) AS value FROM edge_log_lines GROUP BY file, line_no
 """
 
-LATE_LINES_BY_DAY_SQL = "WITH " + _RAW_TOKENS_CTE + ", direct AS (" + r"""
+LATE_LINES_BY_DAY_SQL = "WITH " + RAW_TOKENS_CTE + ", direct AS (" + r"""
   SELECT DISTINCT file, line_no, split_part(file, '/', 2) AS ship_day,
          replace(substr(wall, 1, 10), '-', '') AS event_day
   FROM pr WHERE ints_ok)
@@ -485,11 +520,38 @@ FLAG_MALFORMED_RECORDS_SQL = "WITH " + FUSED_FIELDS_CTE.format(source="fused_lin
 SELECT file, line_no, value, reason FROM fr WHERE reason IS NOT NULL
 """
 
-STAGED_LOG_INGEST_SQL = "WITH " + _RAW_TOKENS_CTE + (
+RESTORE_COMMA_FIELDS_SQL = "WITH " + FUSED_FIELDS_CTE.format(source="fused_lines") + r""",
+placed AS (
+  SELECT *, CASE WHEN len(f) > 11 THEN list_filter(range(7, len(f) - 3), lambda p:
+      starts_with(f[p], 'HTTP/') AND regexp_full_match(f[p + 1], '[0-9]{3}')
+      AND regexp_full_match(f[p + 2], '[+-]?[0-9]+') AND TRY_CAST(f[p + 2] AS BIGINT) IS NOT NULL)[1]
+    ELSE 7 END AS p
+  FROM fs)
+SELECT f[1] AS ip, '-' AS city, f[2] AS hit, CAST(f[3] AS BIGINT) AS "responseTime",
+       f[4] AS time, replace(substr(f[4], 1, 10), '-', '') AS day, f[5] AS method,
+       array_to_string(f[6:p - 1], ',') AS url, f[p] AS protocol, f[p + 1] AS status,
+       CAST(f[p + 2] AS BIGINT) AS size, array_to_string(f[p + 3:len(f) - 1], ',') AS referer,
+       f[len(f)] AS ua
+FROM placed
+WHERE p IS NOT NULL AND len(f) >= 11 AND length(f[4]) >= 10
+  AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[p + 2], '[+-]?[0-9]+') AND TRY_CAST(f[p + 2] AS BIGINT) IS NOT NULL
+"""
+
+STAGED_LOG_INGEST_SQL = "WITH " + RAW_TOKENS_CTE + (
     ", staged AS (SELECT file, line_no, " + _STAGED_VALUE + " AS value FROM pr), "
 ) + FUSED_FIELDS_CTE.format(source="staged") + FUSED_RECORDS_SELECT
 
-POP_DAILY_TRAFFIC_SQL = "WITH " + _RAW_TOKENS_CTE + r""",
+#: Each shipped line with a readable time once, as the table ``requests``.
+DISTINCT_REQUESTS_CTE = RAW_TOKENS_CTE + r""",
+requests AS (
+  SELECT DISTINCT file, line_no, wall, epoch_ms, t[2] AS hit, t[7] AS url,
+         CAST(t[10] AS BIGINT) AS size, replace(substr(wall, 1, 10), '-', '') AS day,
+         epoch_ms // 1000 + 28800 AS second
+  FROM pr WHERE ints_ok AND instant IS NOT NULL)
+"""
+
+POP_DAILY_TRAFFIC_SQL = "WITH " + RAW_TOKENS_CTE + r""",
 direct AS (
   SELECT DISTINCT file, line_no, split_part(file, '/', 1) AS pop,
          replace(substr(wall, 1, 10), '-', '') AS day, t[2] AS hit, CAST(t[10] AS BIGINT) AS size

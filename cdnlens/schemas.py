@@ -22,6 +22,9 @@ ACCESS_LOG_SCHEMA = T.StructType(
 )
 ACCESS_LOG_COLUMNS = [f.name for f in ACCESS_LOG_SCHEMA.fields]
 
+# The day of records whose time could not be read.
+NO_TIME_DAY = "19700101"
+
 # Shipped text lines: where each line came from and its text.
 SHIPPED_LINES_SCHEMA = T.StructType(
     [

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cdnlens.plans import deliveries, log_jobs, people, reports, sensors_words, storage
+from cdnlens.plans import capacity, deliveries, log_jobs, nightly, people, reports, sensors_words, storage
 from cdnlens.streaming import ingest as streaming
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -81,6 +81,14 @@ CASES = {
         streaming.streaming_daily_url_traffic,
         streaming.STREAMING_DAILY_URL_TRAFFIC_SQL,
     ),
+    "arrival_delay_by_day": (deliveries.arrival_delay_by_day, deliveries.ARRIVAL_DELAY_BY_DAY_SQL),
+    "restore_comma_fields": (log_jobs.restore_comma_fields, log_jobs.RESTORE_COMMA_FIELDS_SQL),
+    "nightly_traffic_run": (nightly.nightly_traffic_run, nightly.NIGHTLY_TRAFFIC_RUN_SQL),
+    "billing_bandwidth_p95": (capacity.billing_bandwidth_p95, capacity.BILLING_BANDWIDTH_P95_SQL),
+    "avoidable_origin_fetches": (capacity.avoidable_origin_fetches, capacity.AVOIDABLE_ORIGIN_FETCHES_SQL),
+    "cache_capacity_plan": (capacity.cache_capacity_plan, capacity.CACHE_CAPACITY_PLAN_SQL),
+    "client_visits": (capacity.client_visits, capacity.CLIENT_VISITS_SQL),
+    "client_peak_rates": (capacity.client_peak_rates, capacity.CLIENT_PEAK_RATES_SQL),
     "people_names": (people.people_names, people.PEOPLE_NAMES_SQL),
     "people_names_sql": (people.people_names_sql, people.PEOPLE_NAMES_SQL),
     "people_age_offset": (people.people_age_offset, people.PEOPLE_AGE_OFFSET_SQL),
