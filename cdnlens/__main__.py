@@ -17,10 +17,29 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cdnlens.plans import log_jobs, people, reports, sensors_words, storage
+from cdnlens.plans import (
+    capacity,
+    deliveries,
+    log_jobs,
+    nightly,
+    people,
+    reports,
+    sensors_words,
+    storage,
+)
 from cdnlens.streaming import ingest as streaming
 
-_MODULES = (log_jobs, reports, storage, people, sensors_words, streaming)
+_MODULES = (
+    log_jobs,
+    reports,
+    storage,
+    deliveries,
+    capacity,
+    nightly,
+    people,
+    sensors_words,
+    streaming,
+)
 
 
 def _jobs() -> dict:

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows, spark_rows
 def test_jobs_are_found_by_name():
     jobs = _jobs()
     assert {"daily_url_traffic", "build_log_table", "streaming_raw_log_ingest"} <= set(jobs)
+    assert {"client_visits", "nightly_traffic_run", "audit_shipped_files"} <= set(jobs)
     assert "text_lines" not in jobs
 
 
