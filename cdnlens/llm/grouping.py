@@ -1,23 +1,33 @@
 """Groups of near copies: candidate pairs from shared buckets, then connected components.
 
-Both steps are joins and aggregations on slim ``long`` columns. A bucket of
-many nodes is never expanded into all its pairs: its members are compared with
-one or two of them, and only those that are not in the same group afterwards
-are compared again, with one another.
+Both steps are joins and aggregations on slim ``long`` columns. The members of
+a bucket are compared with a few of them first. Only those that are not in the
+same group afterwards are compared with one another, where they share a rare
+shingle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdnlens.llm.shared import stored
 
 
-#: Takes pairs ``a, b`` and returns those that are similar enough.
-Confirm = Callable[[DataFrame], DataFrame]
+#: Cells in which the uses of shingles are counted.
+RARITY_CELLS = 1 << 16
+
+
+class Compared(NamedTuple):
+    """How nodes are compared."""
+
+    #: Takes pairs ``a, b`` and returns those that are similar enough.
+    confirm: Callable[[DataFrame], DataFrame]
+    #: ``node, shingles``: the set that each node is compared by, one row per node.
+    sets: DataFrame
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -51,23 +61,87 @@ def _toward_smaller(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _nearer(
+    members: DataFrame, groups: DataFrame, tried: DataFrame, compared: Compared, width: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare ``width`` nodes of each unsettled bucket with its nodes of other groups.
+
+    ``members`` has ``bucket, node`` of nodes not yet compared with one another.
+    Those compared with their whole bucket leave it. Chosen are the nodes that
+    share buckets with most others, as an original does among its variants.
+    Returns the members left in unsettled buckets, the groups and the pairs tried.
+    """
+    placed = members.join(groups, "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("group")
+    )
+    ends = placed.groupBy("bucket").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size")
+    )
+    placed = stored(
+        placed.join(ends.where("low < high"), "bucket").select("bucket", "node", "group", "size"),
+        "unsettled",
+    )
+    if placed.isEmpty():
+        return placed.select("bucket", "node"), groups, tried
+    reach = placed.groupBy("node").agg(F.sum("size").alias("reach"))
+    order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "node")
+    chosen = stored(
+        placed.join(reach, "node")
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= width)
+        .select("bucket", F.col("node").alias("other"), F.col("group").alias("other_group")),
+        "compared-with-all",
+    )
+    pairs = placed.join(chosen, "bucket").where("group <> other_group")
+    pairs = _toward_smaller(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+    links = stored(compared.confirm(pairs), "confirmed")
+    if not links.isEmpty():
+        groups = connected(groups.select("node", "root").union(links).toDF("a", "b"))
+    left = placed.select("bucket", "node").join(
+        chosen.select("bucket", F.col("other").alias("node")), ["bucket", "node"], "left_anti"
+    )
+    return left, groups, tried.union(pairs)
+
+
+def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, node``: the rarest shingles of each node, as many as similar nodes must share one of.
+
+    Sets of similarity s share at least s times the shingles of either one. So
+    in any order common to all sets, they share one of the first (1 - s) n + 1.
+    Rarity is counted in a fixed number of cells, which is an order like any
+    other and keeps the counts small.
+    """
+    each = sets.select("node", F.explode("shingles").alias("shingle")).select(
+        "node", "shingle", F.pmod(F.xxhash64("shingle"), F.lit(RARITY_CELLS)).alias("cell")
+    )
+    uses = each.groupBy("cell").agg(F.count(F.lit(1)).alias("uses"))
+    ranked = each.join(F.broadcast(uses), "cell").groupBy("node").agg(
+        F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("ranked")
+    )
+    n = F.size("ranked")
+    # The small term keeps rounding from cutting the last one off.
+    first = n - F.ceil(n * similarity - 1e-6).cast("int") + 1
+    return ranked.select(
+        F.explode(F.slice("ranked.shingle", F.lit(1), first)).alias("bucket"), "node"
+    )
+
+
 def grouped(
-    buckets: DataFrame, compare: Callable[[DataFrame], Confirm], rounds: int = 3
+    buckets: DataFrame, compare: Callable[[DataFrame], Compared], similarity: float
 ) -> DataFrame:
-    """Group nodes that share a bucket and pass ``confirm``.
+    """Group nodes that share a bucket and are similar.
 
     ``buckets`` has ``bucket, node`` and is read twice. ``compare`` is called
-    once, with every ``node`` that shares a bucket, and returns the function
-    that takes pairs ``a, b`` and gives back those that are linked. Returns
-    ``node, root`` for every node that is not the smallest of its group.
-
-    The first round compares each node with the smallest and the largest node
-    of its buckets, which covers buckets of up to three. Each later round takes
-    up the buckets whose nodes are not in one group yet, and compares every
-    node with the first node of another group, in an order of that round. No
-    pair is compared twice. Two
-    relatives are missed only if no round and no bucket they share links them,
-    directly or through others.
+    once, with every ``node`` that shares a bucket. Returns ``node, root`` for
+    every node that is not the smallest of its group.
+
+    At first each node is compared with the smallest and the largest node of
+    its buckets, which settles buckets of up to three, and then with the node
+    that shares most buckets. Nodes of buckets that still hold several groups
+    are dealt anew by their rare shingles, of which all similar ones share some,
+    and compared until no two of different groups are left untested. No pair is
+    compared twice.
     """
     # One shuffle serves both the aggregation and the join; its rows are two numbers each.
     buckets = buckets.repartition("bucket")
@@ -76,24 +150,18 @@ def grouped(
         buckets.join(ends.where("low < high"), "bucket").select("bucket", "node", "low", "high"),
         "shared-buckets",
     )
-    confirm = compare(shared.select("node").distinct())
+    compared = compare(shared.select("node").distinct())
     pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     tried = stored(_toward_smaller(pairs.where("a <> b")), "pairs")
-    groups = connected(confirm(tried))
-    for turn in range(1, rounds):
-        placed = shared.join(groups, "node", "left").select(
-            "bucket", "node", F.coalesce("root", "node").alias("group")
-        )
-        key = F.struct(F.xxhash64("group", F.lit(turn)).alias("order"), "group", "node")
-        ends = placed.groupBy("bucket").agg(F.min(key).alias("first"), F.max(key).alias("last"))
-        left = placed.join(ends.where("first.group <> last.group"), "bucket")
-        other = F.when(F.col("group") == F.col("first.group"), F.col("last.node")).otherwise(
-            F.col("first.node")
-        )
-        pairs = _toward_smaller(left.select(F.col("node").alias("a"), other.alias("b")))
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = stored(confirm(pairs), "confirmed")
-        if not links.isEmpty():
-            groups = connected(groups.select("node", "root").union(links).toDF("a", "b"))
-        tried = tried.union(pairs)
+    groups = connected(compared.confirm(tried))
+    members = shared.where("node <> low AND node <> high").select("bucket", "node")
+    members, groups, tried = _nearer(members, groups, tried, compared, 1)
+    placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    unsettled = placed.join(ends.where("low < high"), "bucket").select("node").distinct()
+    sets = compared.sets.join(unsettled, "node", "left_semi")
+    members, width = stored(_rare_shingles(sets, similarity), "rare-shingles"), 1
+    while not members.isEmpty():
+        members, groups, tried = _nearer(members, groups, tried, compared, width)
+        width *= 4
     return groups

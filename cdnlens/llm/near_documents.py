@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnlens.llm.grouping import Confirm, grouped
+from cdnlens.llm.grouping import Compared, grouped
 from cdnlens.llm.shared import stored, text_or_empty
 from cdnlens.llm.slices import split_words, text_slices
 from cdnlens.sources.tables import read_table
@@ -166,7 +166,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     )
     buckets = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
 
-    def compare(nodes: DataFrame) -> Confirm:
+    def compare(nodes: DataFrame) -> Compared:
         # Copies of a text have the same shingles; any one of them will do.
         sets = sketches.select("node", "shingles").join(nodes, "node", "left_semi")
         sets = stored(
@@ -174,14 +174,17 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         )
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        return lambda pairs: (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .select("a", "b", "left", "right")
-            .mapInArrow(_similar, "a bigint, b bigint")
+        return Compared(
+            lambda pairs: (
+                pairs.join(left, "a")
+                .join(right, "b")
+                .select("a", "b", "left", "right")
+                .mapInArrow(_similar, "a bigint, b bigint")
+            ),
+            sets.select("node", F.col("shingles").cast("array<bigint>").alias("shingles")),
         )
 
-    return grouped(buckets, compare)
+    return grouped(buckets, compare, SIMILARITY)
 
 
 def _classes(rows: DataFrame, groups: DataFrame) -> DataFrame:

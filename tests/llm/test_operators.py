@@ -172,6 +172,36 @@ def test_near_documents_form_one_class(docs):
     assert sum(r["kept"] for r in found) == len(classes) and len(found) == len(ROWS)
 
 
+def test_variants_of_one_original_form_one_class(spark):
+    # Made up for the test: variants are similar to the original, but not to each other.
+    original, rng = prose(20, 304).split(), random.Random(21)
+    texts = [" ".join(original)]
+    for i in range(300):
+        words = list(original)
+        for k in range(5):
+            words[rng.randrange(60 * k + 5, 60 * k + 55)] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    found = near_documents.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {r["class_id"] for r in found.collect()} == {0}
+
+
+def test_buckets_with_many_groups_are_settled(spark):
+    # Twelve sets of shingles, each with four near copies, all in one bucket.
+    sets = {g * 10 + i: [*range(g * 100, g * 100 + 40), -g * 10 - i - 1] + [7777] * (g > 0)
+            for g in range(12) for i in range(5)}
+    table = spark.createDataFrame(list(sets.items()), "node bigint, shingles array<bigint>")
+
+    def confirm(pairs):
+        close = [(a, b) for a, b in pairs.collect()
+                 if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})]
+        return spark.createDataFrame(close, "a bigint, b bigint")
+
+    buckets = table.select(F.lit(1).cast("bigint").alias("bucket"), "node")
+    found = grouping.grouped(buckets, lambda _: grouping.Compared(confirm, table), 0.8).collect()
+    assert {r["node"]: r["root"] for r in found} == {x: x // 10 * 10 for x in sets if x % 10}
+
+
 def test_components_agree_with_union_find(spark):
     rng = random.Random(3)
     links = [(rng.randrange(200), rng.randrange(200)) for _ in range(150)]
