@@ -233,6 +233,14 @@ def test_one_of_similar_lines_stays(spark):
     assert texts == {1: f"{line}\nshort", 2: f"short\n{prose(3, 9)}", 3: None, None: rows[3][1]}
 
 
+def test_one_changed_character_leaves_a_near_copy(spark):
+    line = "Opening hours from the first of March 2023 onward."
+    rows = [(1, line), (2, line.replace("2023", "2024")), (3, "Closing time is never before the last guest leaves")]
+    found = near_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert len(line) == 50 and {r["doc_id"]: r["text"] for r in found.collect()} == {
+        1: line, 2: "", 3: rows[2][1]}
+
+
 def test_article_text_and_template_lines(spark):
     shown = ("<nav>Menu</nav><article><h1>A &amp; B</h1><p>one<br>two <b>three</b><p>four"
              "<div class='ad'>Buy</div><script>var t='</p>'</script></article><footer>f</footer>")
