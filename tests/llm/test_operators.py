@@ -230,7 +230,13 @@ def test_one_of_similar_lines_stays(spark):
     found = near_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
     texts = {r["doc_id"]: r["text"] for r in found.collect()}
     # Rows without an id come first in order, so theirs is the line that stays.
-    assert texts == {1: f"{line}\nshort", 2: f"short\n{prose(3, 9)}", 3: None, None: rows[3][1]}
+    assert texts == {1: f"{line}\nshort", 2: prose(3, 9), 3: None, None: rows[3][1]}
+
+
+def test_short_lines_stay_once_and_blank_ones_always(spark):
+    rows = [(1, "Menu\n\nok\n今日は晴れです。"), (2, "menu \n\nOK\n今日は晴れです。\nnew")]
+    found = near_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: rows[0][1], 2: "\nnew"}
 
 
 def test_one_changed_character_leaves_a_near_copy(spark):
