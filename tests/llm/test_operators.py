@@ -233,6 +233,12 @@ def test_one_of_similar_lines_stays(spark):
     assert texts == {1: f"{line}\nshort", 2: prose(3, 9), 3: None, None: rows[3][1]}
 
 
+def test_lines_have_a_bucket_for_each_of_sixteen_bands(spark):
+    docs = spark.createDataFrame([(1, prose(60, 9))], "doc_id int, text string")
+    found = near_lines._bands(docs).select(F.explode("bands").alias("bucket"))
+    assert found.distinct().count() == 16
+
+
 def test_short_lines_stay_once_and_blank_ones_always(spark):
     rows = [(1, "Menu\n\nok\n今日は晴れです。"), (2, "menu \n\nOK\n今日は晴れです。\nnew")]
     found = near_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
