@@ -4,7 +4,7 @@ Template lines (menus, notices, slogans) stand in many different documents of
 one source. They are found by counting, per source, the distinct documents that
 hold each normalised line; lines above the limit are removed, and documents
 that have little else are rejected. Copies of one document count once: what is
-counted is the smallest hash among a document's other lines, which copies share.
+counted is the hash of the whole normalised text, which copies share.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def host_lines(docs: DataFrame) -> DataFrame:
     """Every line with a word: ``doc_id, source, row_key, pos, line, n_chars, seen_in``.
 
     ``line`` is the hash of the normalised line. ``seen_in`` stands for the
-    document that the line is seen in: the smallest hash of its other lines.
+    document that the line is seen in: the hash of all its normalised lines.
     """
     lines = F.transform(
         F.filter(F.split(text_or_empty(), "\n"), _has_word),
@@ -122,16 +122,9 @@ def host_lines(docs: DataFrame) -> DataFrame:
     step = evaluate_once(
         docs.select("doc_id", "source", _row_key().alias("row_key"), lines.alias("lines"))
     )
-    least = F.slice(F.sort_array(F.array_distinct("lines.line")), 1, 2)
-    step = evaluate_once(step.select("*", least.alias("least")))
-    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
-    rows = step.select(
-        "doc_id", "source", "row_key", first.alias("a"), second.alias("b"), F.inline("lines")
-    )
-    seen_in = F.when(F.col("line") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    return rows.select(
-        "doc_id", "source", "row_key", "pos", "line", "n_chars", seen_in.alias("seen_in")
-    )
+    return step.select(
+        "doc_id", "source", "row_key", F.xxhash64("lines.line").alias("seen_in"), F.inline("lines")
+    ).select("doc_id", "source", "row_key", "pos", "line", "n_chars", "seen_in")
 
 
 def frequent_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:

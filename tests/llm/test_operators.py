@@ -118,6 +118,14 @@ def test_template_lines_go_and_depleted_documents_with_them(spark):
     assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
 
 
+def test_documents_that_share_several_template_lines_are_counted_apart(spark):
+    menus = [prose(40 + k, 8) for k in range(10)]
+    rows = [(i, "\n".join([*menus, prose(200 + i, 60)]), "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = line_frequency.frequent_lines(docs, 0.01, 20).collect()
+    assert [r["documents"] for r in found] == [30] * 10
+
+
 def test_personal_data_offsets_and_secrets(spark):
     # Addresses, numbers and credentials below are made up for this test.
     text = ("é\U0001f600 a.b@c-d.org_x@y.z, 1.2.3.4.5.6.7.8 999.1.1.1, 4111 1111 1111 1111, "
