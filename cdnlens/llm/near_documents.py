@@ -5,9 +5,10 @@ arrivals to the registers of the signature as a Poisson process whose rate is
 the shingle's weight, and a register keeps the shingle that arrives first.
 Arrivals later than the latest register are never needed, which ends the
 process early. Two documents agree in a register with the probability Jaccard
-similarity of their weights. Documents that agree in a band of registers are
-candidates, and candidates are confirmed by the exact similarity of their
-shingle sets.
+similarity of their weights. A second signature gives every shingle the same
+weight, so that texts which differ in repetitions only are found too. Documents
+that agree in a band of registers of either one are candidates, and candidates
+are confirmed by the exact similarity of their shingle sets.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def word_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def signatures(shingles: np.ndarray, owner: np.ndarray, texts: int) -> tuple:
     """ProbMinHash registers of all texts, and their distinct shingles.
 
-    Returns the registers, the distinct shingles and the number of them per text.
+    Returns the registers by weight, those with all weights one, the distinct
+    shingles and the number of them per text.
     """
     keyed = shingles ^ _mixed(owner.astype(np.uint64))
     _, first, counts = np.unique(keyed, return_index=True, return_counts=True)
@@ -75,6 +77,14 @@ def signatures(shingles: np.ndarray, owner: np.ndarray, texts: int) -> tuple:
     first, weights = first[order], counts[order].astype(np.float64)
     items, of = shingles[first], owner[first]
     sizes = np.bincount(of, minlength=texts)
+    weighted = _registers(items, of, weights, texts)
+    # Texts without repetitions have the same registers in both.
+    even = weighted if (weights == 1).all() else _registers(items, of, np.ones(len(items)), texts)
+    return weighted, even, items, sizes
+
+
+def _registers(items: np.ndarray, of: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+    """The item that arrives first in each register of each text."""
     earliest = np.full(texts * _REGISTERS, np.inf)
     kept = np.zeros(texts * _REGISTERS, np.uint64)
     item, text, rate, time = items, of, weights, np.zeros(len(items))
@@ -90,19 +100,23 @@ def signatures(shingles: np.ndarray, owner: np.ndarray, texts: int) -> tuple:
         np.minimum.at(earliest, register, time)
         won = earliest[register] == time
         kept[register[won]] = item[won]
-    return kept.reshape(texts, _REGISTERS), items, sizes
+    return kept.reshape(texts, _REGISTERS)
+
+
+def _band_hashes(registers: np.ndarray) -> np.ndarray:
+    bands = np.zeros((len(registers), BANDS), np.uint64)
+    for k in range(BAND_REGISTERS):
+        bands = _mixed(bands + registers[:, k::BAND_REGISTERS] + np.uint64(k + 1))
+    return _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         found, owner = word_shingles(batch.column("text"))
-        registers, items, sizes = signatures(found, owner, batch.num_rows)
-        bands = np.zeros((batch.num_rows, BANDS), np.uint64)
-        for k in range(BAND_REGISTERS):
-            bands = _mixed(bands + registers[:, k::BAND_REGISTERS] + np.uint64(k + 1))
-        bands = _mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        weighted, even, items, sizes = signatures(found, owner, batch.num_rows)
+        bands = np.concatenate([_band_hashes(weighted), _band_hashes(even)], axis=1)
         # Texts without words share no bucket.
-        ends = np.cumsum(np.where(sizes > 0, BANDS, 0), dtype=np.int32)
+        ends = np.cumsum(np.where(sizes > 0, 2 * BANDS, 0), dtype=np.int32)
         cuts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         yield pa.record_batch(
             [

@@ -194,6 +194,16 @@ def test_variants_of_one_original_form_one_class(spark):
     assert {r["class_id"] for r in found.collect()} == {0}
 
 
+def test_repetitions_do_not_hide_near_documents(spark):
+    start, end = prose(30, 260), prose(31, 44)
+    rows = [(k, f"{start} {prose(50 + k, 1)} {' '.join([end] * n)}") for k, n in enumerate([1, 51] * 4)]
+    found = near_documents.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["class_id"] for r in found.collect()} == {0}
+    texts = near_documents.pa.array([text for _, text in rows[:2]])
+    weighted, even, *_ = near_documents.signatures(*near_documents.word_shingles(texts), 2)
+    assert (even[0] == even[1]).mean() > 0.7 > (weighted[0] == weighted[1]).mean()
+
+
 def test_buckets_with_many_groups_are_settled(spark):
     # Twelve sets of shingles, each with four near copies, all in one bucket.
     sets = {g * 10 + i: [*range(g * 100, g * 100 + 40), -g * 10 - i - 1] + [7777] * (g > 0)
