@@ -18,6 +18,8 @@ TABLES = [
     "sensor_csv",
     "user_profiles",
     "word_lines",
+    "documents",
+    "benchmark",
 ]
 
 
