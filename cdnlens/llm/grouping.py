@@ -1,9 +1,9 @@
 """Groups of near copies: candidate pairs from shared buckets, then connected components.
 
 Both steps are joins and aggregations on slim ``long`` columns. The members of
-a bucket are compared with a few of them first. Only those that are not in the
-same group afterwards are compared with one another, where they share a rare
-shingle.
+a bucket are compared with two of them first. Only those that are not in the
+same group afterwards are compared with one another, and a small table of bits
+tells most of these apart without reading them.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdnlens.llm.shared import stored
 
 
-#: Cells in which the uses of shingles are counted.
-RARITY_CELLS = 1 << 16
+#: Words of 64 bits that tell how far two sets are apart at least.
+PARITY_WORDS = 16
+#: Nodes of a bucket that a task compares with as many others.
+BLOCK_NODES = 2000
 
 
 class Compared(NamedTuple):
@@ -62,13 +64,13 @@ def _toward_smaller(links: DataFrame) -> DataFrame:
 
 
 def _nearer(
-    members: DataFrame, groups: DataFrame, tried: DataFrame, compared: Compared, width: int
+    members: DataFrame, groups: DataFrame, tried: DataFrame, compared: Compared
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compare ``width`` nodes of each unsettled bucket with its nodes of other groups.
+    """Compare one node of each unsettled bucket with its nodes of other groups.
 
     ``members`` has ``bucket, node`` of nodes not yet compared with one another.
-    Those compared with their whole bucket leave it. Chosen are the nodes that
-    share buckets with most others, as an original does among its variants.
+    The one compared with its whole bucket leaves it. Chosen is the node that
+    shares buckets with most others, as an original does among its variants.
     Returns the members left in unsettled buckets, the groups and the pairs tried.
     """
     placed = members.join(groups, "node", "left").select(
@@ -84,12 +86,13 @@ def _nearer(
     if placed.isEmpty():
         return placed.select("bucket", "node"), groups, tried
     reach = placed.groupBy("node").agg(F.sum("size").alias("reach"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "node")
     chosen = stored(
         placed.join(reach, "node")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= width)
-        .select("bucket", F.col("node").alias("other"), F.col("group").alias("other_group")),
+        .groupBy("bucket")
+        .agg(F.max(F.struct("reach", "node", "group")).alias("most"))
+        .select(
+            "bucket", F.col("most.node").alias("other"), F.col("most.group").alias("other_group")
+        ),
         "compared-with-all",
     )
     pairs = placed.join(chosen, "bucket").where("group <> other_group")
@@ -104,27 +107,53 @@ def _nearer(
     return left, groups, tried.union(pairs)
 
 
-def _rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, node``: the rarest shingles of each node, as many as similar nodes must share one of.
+def _parities(sets: DataFrame) -> DataFrame:
+    """``node, size`` and, per bit of a small table, whether an odd number of shingles falls on it.
 
-    Sets of similarity s share at least s times the shingles of either one. So
-    in any order common to all sets, they share one of the first (1 - s) n + 1.
-    Rarity is counted in a fixed number of cells, which is an order like any
-    other and keeps the counts small.
+    Every shingle that only one of two sets holds changes one bit at most. So
+    the bits that differ are a lower bound of how far the sets are apart.
     """
-    each = sets.select("node", F.explode("shingles").alias("shingle")).select(
-        "node", "shingle", F.pmod(F.xxhash64("shingle"), F.lit(RARITY_CELLS)).alias("cell")
+    each = sets.select("node", F.explode(F.array_distinct("shingles")).alias("shingle")).select(
+        "node", F.xxhash64("shingle").alias("h")
     )
-    uses = each.groupBy("cell").agg(F.count(F.lit(1)).alias("uses"))
-    ranked = each.join(F.broadcast(uses), "cell").groupBy("node").agg(
-        F.sort_array(F.collect_set(F.struct("uses", "shingle"))).alias("ranked")
+    bit = F.expr("shiftleft(1L, CAST(h & 63 AS INT))")
+    word = F.expr(f"shiftrightunsigned(h, 6) % {PARITY_WORDS}")
+    return each.groupBy("node").agg(
+        F.count(F.lit(1)).alias("size"),
+        *[F.bit_xor(F.when(word == k, bit).otherwise(0)).alias(f"p{k}") for k in range(PARITY_WORDS)],
     )
-    n = F.size("ranked")
-    # The small term keeps rounding from cutting the last one off.
-    first = n - F.ceil(n * similarity - 1e-6).cast("int") + 1
-    return ranked.select(
-        F.explode(F.slice("ranked.shingle", F.lit(1), first)).alias("bucket"), "node"
+
+
+def _possible_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different groups in a bucket that may be similar; none that is gets lost.
+
+    ``members`` has ``bucket, node, group``. Large buckets are cut into blocks,
+    and each pair of blocks is compared by itself.
+    """
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("blocks")
+    )
+    placed = members.join(sizes, "bucket").join(_parities(sets), "node")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = stored(placed, "members-with-parities")
+    left = placed.select(
+        "*", F.explode(F.expr("sequence(block, blocks - 1)")).alias("other")
+    ).withColumnRenamed("block", "first").withColumnRenamed("other", "second")
+    right = placed.select("*", F.explode(F.expr("sequence(0, block)")).alias("first"))
+    right = right.withColumnRenamed("block", "second").drop("blocks")
+    x, y = left.drop("blocks").alias("x"), right.alias("y")
+    apart = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(PARITY_WORDS))
+    # Sets of similarity s differ in (1 - s) / (1 + s) of their summed sizes at most.
+    most = f"(x.size + y.size) * {(1 - similarity) / (1 + similarity)} + 1e-6"
+    keys = " AND ".join(f"x.{c} = y.{c}" for c in ("bucket", "first", "second"))
+    pairs = x.join(
+        y,
+        F.expr(
+            f"{keys} AND x.group <> y.group AND (x.first < x.second OR x.node < y.node)"
+            f" AND {apart} <= {most}"
+        ),
     )
+    return _toward_smaller(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
 def grouped(
@@ -136,32 +165,36 @@ def grouped(
     once, with every ``node`` that shares a bucket. Returns ``node, root`` for
     every node that is not the smallest of its group.
 
-    At first each node is compared with the smallest and the largest node of
-    its buckets, which settles buckets of up to three, and then with the node
-    that shares most buckets. Nodes of buckets that still hold several groups
-    are dealt anew by their rare shingles, of which all similar ones share some,
-    and compared until no two of different groups are left untested. No pair is
-    compared twice.
+    At first each node is compared with the smallest node of its buckets, and
+    then with the node that shares most buckets. Nodes of buckets that still
+    hold several groups are compared with all of the others there, first by a
+    few bits that rule most pairs out. No pair is confirmed twice.
     """
     # One shuffle serves both the aggregation and the join; its rows are two numbers each.
     buckets = buckets.repartition("bucket")
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     shared = stored(
-        buckets.join(ends.where("low < high"), "bucket").select("bucket", "node", "low", "high"),
+        buckets.join(ends.where("low < high"), "bucket").select("bucket", "node", "low"),
         "shared-buckets",
     )
     compared = compare(shared.select("node").distinct())
-    pairs = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    tried = stored(_toward_smaller(pairs.where("a <> b")), "pairs")
+    pairs = shared.where("node <> low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    tried = stored(_toward_smaller(pairs), "pairs")
     groups = connected(compared.confirm(tried))
-    members = shared.where("node <> low AND node <> high").select("bucket", "node")
-    members, groups, tried = _nearer(members, groups, tried, compared, 1)
-    placed = members.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    members = shared.where("node <> low").select("bucket", "node")
+    members, groups, tried = _nearer(members, groups, tried, compared)
+    placed = members.join(groups, "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("group")
+    )
     ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    unsettled = placed.join(ends.where("low < high"), "bucket").select("node").distinct()
-    sets = compared.sets.join(unsettled, "node", "left_semi")
-    members, width = stored(_rare_shingles(sets, similarity), "rare-shingles"), 1
-    while not members.isEmpty():
-        members, groups, tried = _nearer(members, groups, tried, compared, width)
-        width *= 4
-    return groups
+    unsettled = stored(
+        placed.join(ends.where("low < high").select("bucket"), "bucket", "left_semi"), "unsettled"
+    )
+    if unsettled.isEmpty():
+        return groups
+    sets = compared.sets.join(unsettled.select("node").distinct(), "node", "left_semi")
+    pairs = _possible_pairs(unsettled, sets, similarity).join(tried, ["a", "b"], "left_anti")
+    links = stored(compared.confirm(stored(pairs, "pairs")), "confirmed")
+    if links.isEmpty():
+        return groups
+    return connected(groups.select("node", "root").union(links).toDF("a", "b"))
