@@ -2,16 +2,16 @@
 
 ``person_json`` holds one JSON object per line, ``person_text`` one
 ``id,name,age`` record per line. The JSON jobs read only ``name`` and
-``age``; ``json_inferred_schema`` reports everything Spark infers.
+``age``; ``json_inferred_schema`` reports every key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdnlens.operators import tables as TB
-from cdnlens.sources.files import scan_json, stage_lines_as_text
+from cdnlens.operators.json_schema import inferred_json_schema
 from cdnlens.sources.tables import read_table
 from cdnlens.sources.workspace import scratch_path
 
@@ -70,44 +70,66 @@ def people_age_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.same_key_pair_counts(_people(spark, data_dir), "age")
 
 
-def json_inferred_schema(
-    spark: SparkSession, data_dir: str, staging: str | None = None
-) -> DataFrame:
-    """``position, column_name, data_type`` of the schema Spark infers from
-    every line of ``person_json`` (columns sorted by name, DDL type names)."""
-    staging = staging or scratch_path(spark, "person-json-text")
-    stage_lines_as_text(read_table(spark, data_dir, "person_json"), staging)
-    schema = scan_json(spark, staging).schema
-    # The schema's field list is metadata of bounded size, built on the driver.
-    fields = sorted(schema.fields, key=lambda f: f.name)
+def json_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``position, column_name, data_type`` of the schema that all of ``person_json`` fits into."""
+    fields = inferred_json_schema(read_table(spark, data_dir, "person_json")).fields
+    # The field list is metadata of bounded size, built on the driver.
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
 def people_json_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The walkthrough of the JSON people source in one result.
+    """The walkthrough of the JSON people source, with the rows of every step.
 
-    One row per step (names, derived ages, the two filters, counts per age,
-    the sort and the self-join) with the number of rows the step gives; the
-    counts are computed on the cluster.
+    Returns ``step``, ``title`` and ``row`` (JSON), in the order of a printed
+    report: the schema, names, ages less ten, people older than 22, people aged
+    23, counts per age, people by age, and how many pairs of people share an
+    age. All steps about single people come from one pass over the lines.
     """
-    people = _people(spark, data_dir)
-    steps = [
-        ("names", people.select("name")),
-        ("age_offset", TB.people_with_offset(people, 10)),
-        ("older_than_22", people.where(F.col("age") > 22)),
-        ("count_by_age", people.groupBy("age").count()),
-        ("age_equals_23", people.where("age=23")),
-        ("sorted_by_age", people.orderBy(F.col("age").asc_nulls_first())),
-    ]
-    report = None
-    for name, df in steps:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows")
-        report = part if report is None else report.unionByName(part)
-    pairs = TB.same_key_pair_counts(people, "age").agg(
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("rows")
+    people = TB.people_from_json_lines(read_table(spark, data_dir, "person_json"), ["line_id"])
+    age = F.col("age")
+
+    def entry(step: int, title: str, row: Column, when: Column = F.lit(True), order: Column = F.lit(None)) -> Column:
+        made = F.struct(
+            F.lit(step).alias("step"),
+            F.lit(title).alias("title"),
+            F.to_json(row, {"ignoreNullFields": "false"}).alias("row"),
+            order.cast("double").alias("order"),
+        )
+        return F.when(when, made)
+
+    person = F.struct("name", "age")
+    single = people.select(
+        "line_id",
+        F.explode(
+            F.array(
+                entry(2, "names", F.struct("name")),
+                entry(3, "age_offset", F.struct("name", "age", (age - 10).alias("num"))),
+                entry(4, "older_than_22", person, age > 22),
+                entry(5, "age_equals_23", person, age == 23),
+                entry(7, "sorted_by_age", person, order=age),
+            )
+        ).alias("entry"),
+    ).where("entry IS NOT NULL")
+    ages = people.groupBy("age").agg(F.count(F.lit(1)).alias("count"))
+    pairs = F.struct("age", (F.col("count") * F.col("count")).alias("pairs"))
+    counted = ages.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.explode(
+            F.array(
+                entry(6, "count_by_age", F.struct("age", "count"), order=age),
+                entry(8, "pairs_of_one_age", pairs, age.isNotNull(), age),
+            )
+        ).alias("entry"),
+    ).where("entry IS NOT NULL")
+    schema = json_inferred_schema(spark, data_dir).select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        entry(1, "schema", F.struct("column_name", "data_type"), order=F.col("position")).alias("entry"),
+    )
+    report = schema.unionByName(single).unionByName(counted).select("entry.*", "line_id")
+    return report.orderBy("step", F.col("order").asc_nulls_first(), "line_id").select(
+        "step", "title", "row"
     )
-    return report.unionByName(pairs.select(F.lit("self_join_by_age").alias("step"), "rows"))
 
 
 def young_people_from_text(

@@ -115,17 +115,6 @@ def write_json_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").json(path)
 
 
-def stage_lines_as_text(lines: DataFrame, path: str, column: str = "value") -> str:
-    """Write a table of text lines as plain text files and return the path.
-
-    Text sources kept in a table (one row per line) are laid out as files so
-    that Spark's own JSON and CSV readers, with their schema inference, can
-    read them. The copy sits in the shared working folder.
-    """
-    lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
-    return path
-
-
 def read_json_lines(
     spark: SparkSession, lines: DataFrame, schema: T.StructType | str, column: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Estimates stay within their stated bounds; the inferred schema report."""
 
+import json
 import math
 
 import pytest
@@ -60,18 +61,32 @@ def test_first_rows_are_input_rows(spark, data_root):
         assert all(row in everyone for row in got)
 
 
-def test_walkthrough_counts_match_each_step(spark, data_root):
+def test_walkthrough_holds_the_rows_of_each_step(spark, data_root):
     data_dir = f"{data_root}/odd"
-    report = {r["step"]: r["rows"] for r in people.people_json_report(spark, data_dir).collect()}
-    assert report == {
-        "names": people.people_names(spark, data_dir).count(),
-        "age_offset": people.people_age_offset(spark, data_dir).count(),
-        "older_than_22": people.people_older_than(spark, data_dir).count(),
-        "count_by_age": people.people_count_by_age(spark, data_dir).count(),
-        "age_equals_23": people.people_age_equals_filter(spark, data_dir).count(),
-        "sorted_by_age": people.people_sorted_by_age(spark, data_dir).count(),
-        "self_join_by_age": people.people_self_join_by_age(spark, data_dir).count(),
+    steps = {}
+    for r in people.people_json_report(spark, data_dir).collect():
+        steps.setdefault(r["title"], []).append(json.loads(r["row"]))
+    expected = {
+        "names": people.people_names(spark, data_dir),
+        "age_offset": people.people_age_offset(spark, data_dir),
+        "older_than_22": people.people_older_than(spark, data_dir),
+        "age_equals_23": people.people_age_equals_filter(spark, data_dir),
+        "count_by_age": people.people_count_by_age(spark, data_dir),
+        "sorted_by_age": people.people_sorted_by_age(spark, data_dir),
+        "pairs_of_one_age": people.people_age_pair_counts(spark, data_dir).select("age", "pairs"),
+        "schema": people.json_inferred_schema(spark, data_dir).select("column_name", "data_type"),
     }
+    assert list(steps) == [
+        "schema", "names", "age_offset", "older_than_22", "age_equals_23", "count_by_age",
+        "sorted_by_age", "pairs_of_one_age",
+    ]
+    for title, df in expected.items():
+        rows = [r.asDict() for r in df.collect()]
+        assert sorted(map(str, steps[title])) == sorted(map(str, rows)), title
+    ages = [r["age"] for r in steps["sorted_by_age"]]
+    assert ages == sorted(ages, key=lambda a: (a is not None, a))
+    pairs = sum(r["pairs"] for r in steps["pairs_of_one_age"])
+    assert pairs == people.people_self_join_by_age(spark, data_dir).count()
 
 
 def test_hourly_stream_against_batch_counts(spark, data_root, workdir):
