@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,3 +67,10 @@ def strip_outer_quotes(c: ColumnOrName) -> Column:
     value = _col(c)
     head = F.when(value.startswith('"'), value.substr(F.lit(2), F.length(value))).otherwise(value)
     return F.when(head.endswith('"'), head.substr(F.lit(1), F.length(head) - 1)).otherwise(head)
+
+
+def one_of(column: str, values: Iterable[str | None]) -> Column:
+    """Whether the column holds one of the values, null being a value like any other."""
+    values = list(values)
+    named = F.col(column).isin([v for v in values if v is not None])
+    return F.when(F.col(column).isNull(), F.lit(None in values)).otherwise(named)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdnlens.functions.text import one_of
 from cdnlens.operators.ranking import top_k_per_group
 from cdnlens.operators.rawlog import DEFAULT_TZ
 from cdnlens.plans.log_jobs import RAW_TOKENS_CTE, accepted_raw_records, ship_day
@@ -44,8 +45,8 @@ def take_in_batch(
     access = spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/access")
     # A few shipping days and the days of their lines: short lists of names.
     batch = [r[0] for r in lines.select(ship_day()).distinct().collect()]
-    came = access.where(_one_of("ship_day", batch)).select("day").distinct()
-    touched = access.where(_one_of("day", [r["day"] for r in came.collect()]))
+    came = access.where(one_of("ship_day", batch)).select("day").distinct()
+    touched = access.where(one_of("day", [r["day"] for r in came.collect()]))
     urls = touched.groupBy("day", "url").agg(
         F.count(F.lit(1)).alias("times"), F.sum("size").alias("traffics")
     )
@@ -53,11 +54,6 @@ def take_in_batch(
     _replace_parts(ranked.select("rank", "url", "times", "traffics", "day"), f"{root}/ranking", "day")
 
 
-def _one_of(column: str, values: list[str | None]) -> Column:
-    named = F.col(column).isin([v for v in values if v is not None])
-    return F.coalesce(named, F.lit(None in values))
-
-
 def nightly_traffic_run(
     spark: SparkSession, data_dir: str, root: str | None = None, k: int = 20
 ) -> DataFrame:
@@ -74,6 +70,8 @@ def nightly_traffic_run(
     days = [r["ship_day"] for r in by_day.select("ship_day").distinct().collect()]
     for day in sorted(days, key=lambda d: d or ""):
         take_in_batch(spark, by_day.where(F.col("ship_day").eqNullSafe(F.lit(day))), root, k)
+    if not days:
+        return spark.createDataFrame([], RANKING_SCHEMA)
     return spark.read.schema(RANKING_SCHEMA).parquet(f"{root}/ranking").select(
         "day", "rank", "url", "times", "traffics"
     )

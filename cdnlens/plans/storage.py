@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdnlens.functions.text import one_of
 from cdnlens.plans.log_jobs import accepted_fused_records, ship_day
 from cdnlens.schemas import ACCESS_LOG_COLUMNS, SHIPPED_LINES_SCHEMA
 from cdnlens.sources.files import replace_folder, scan_day_partitions, write_day_partitions, write_json_append
@@ -150,7 +151,7 @@ def merge_shipped_batch(
             # The batch's shipping days: a handful of values reach the driver.
             ship_days = [r["ship_day"] for r in incoming.select("ship_day").distinct().collect()]
         days = list(ship_days)
-        current = existing.where(F.col("ship_day").isin(days))
+        current = existing.where(one_of("ship_day", days))
         kept = current.join(incoming.select("file", "line_no"), ["file", "line_no"], "left_anti")
         # The target is read and rewritten: cut the lineage first so a retried
         # task never reads files the overwrite has replaced.
@@ -183,10 +184,11 @@ def upsert_shipped_lines(
     known = []
     if existing is not None:
         known = [r["ship_day"] for r in existing.select("ship_day").distinct().collect()]
-    fresh = lines.where(F.col("ship_day").isNull() | ~F.col("ship_day").isin(known))
+    fresh = lines.where(~one_of("ship_day", known))
     (
         fresh.select("file", "line_no", "value", "ship_day")
         .distinct()
+        .hint("rebalance", "ship_day")
         .write.mode("append")
         .partitionBy("ship_day")
         .parquet(target)
@@ -194,7 +196,7 @@ def upsert_shipped_lines(
     if not known:
         return spark.read.schema(_MERGED_SCHEMA).parquet(target).select("file", "line_no", "value")
     (
-        lines.where(F.col("ship_day").isin(known))
+        lines.where(one_of("ship_day", known))
         .hint("rebalance", "ship_day")
         .write.mode("errorifexists")
         .partitionBy("ship_day")
@@ -202,9 +204,10 @@ def upsert_shipped_lines(
     )
     by_day = spark.read.schema(_MERGED_SCHEMA).parquet(batches)
     # One value per shipping day reaches the driver: the list of batches.
-    days = sorted(r["ship_day"] for r in by_day.select("ship_day").distinct().collect())
-    for day in days:
-        merge_shipped_batch(spark, target, by_day.where(F.col("ship_day") == F.lit(day)), [day])
+    days = [r["ship_day"] for r in by_day.select("ship_day").distinct().collect()]
+    for day in sorted(days, key=lambda d: d or ""):
+        batch = by_day.where(F.col("ship_day").eqNullSafe(F.lit(day)))
+        merge_shipped_batch(spark, target, batch, [day])
     return spark.read.schema(_MERGED_SCHEMA).parquet(target).select("file", "line_no", "value")
 
 

@@ -3,7 +3,7 @@
 import os
 
 from cdnlens.plans.log_jobs import restore_comma_fields
-from cdnlens.plans.nightly import RANKING_SCHEMA, take_in_batch
+from cdnlens.plans.nightly import RANKING_SCHEMA, nightly_traffic_run, take_in_batch
 
 LINE = '10.0.0.1 HIT 5 [{day}/Mar/2025:12:00:00 +0800] "GET http://a/{url} HTTP/1.1" 200 {size} "-" "agent"'
 
@@ -67,3 +67,10 @@ def test_commas_of_urls_and_referers_are_restored(spark, workdir):
     }
     bad = spark.read.parquet(f"{workdir}/bad").select("line_no", "reason").collect()
     assert {tuple(r) for r in bad} == {(3, "unplaced_fields"), (4, "too_few_fields")}
+
+
+def test_a_night_without_lines_gives_an_empty_ranking(spark, workdir):
+    lines = spark.createDataFrame([], "file string, line_no bigint, value string")
+    lines.write.parquet(f"{workdir}/edge_log_lines.parquet")
+    ranking = nightly_traffic_run(spark, workdir)
+    assert ranking.count() == 0 and ranking.columns == ["day", "rank", "url", "times", "traffics"]

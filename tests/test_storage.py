@@ -319,3 +319,17 @@ def test_registered_view_prunes_days(spark, data_root, workdir):
     expected = access.where(F.col("day") == "20250307").groupBy("url").agg(F.sum("size"))
     assert_same_rows(spark_rows(df), spark_rows(expected))
     assert "PartitionFilters: [isnotnull(day" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_without_a_shipping_day_survive_a_second_merge(spark, workdir):
+    # Made-up lines; the path of the second file names no day.
+    first = [("pop/20250301/a.log", 1, "old"), ("loose.log", 1, "kept"), ("loose.log", 2, "old")]
+    second = [("pop/20250301/a.log", 2, "new"), ("loose.log", 2, "new"), ("pop/20250302/b.log", 1, "new")]
+    for name, rows in (("one", first), ("two", second), ("three", second)):
+        lines = spark.createDataFrame(rows, "file string, line_no bigint, value string")
+        lines.write.parquet(f"{workdir}/{name}/edge_log_lines.parquet")
+        merged = storage.upsert_shipped_lines(spark, f"{workdir}/{name}", f"{workdir}/target")
+    assert sorted(map(tuple, merged.collect())) == [
+        ("loose.log", 1, "kept"), ("loose.log", 2, "new"), ("pop/20250301/a.log", 1, "old"),
+        ("pop/20250301/a.log", 2, "new"), ("pop/20250302/b.log", 1, "new"),
+    ]
