@@ -28,8 +28,8 @@ class Compared(NamedTuple):
 
     #: Takes pairs ``a, b`` and returns those that are similar enough.
     confirm: Callable[[DataFrame], DataFrame]
-    #: ``node, shingles``: the set that each node is compared by, one row per node.
-    sets: DataFrame
+    #: Takes ``node`` and returns ``node, shingles``, the set that each is compared by.
+    sets: Callable[[DataFrame], DataFrame]
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def grouped(
     )
     if unsettled.isEmpty():
         return groups
-    sets = compared.sets.join(unsettled.select("node").distinct(), "node", "left_semi")
+    sets = compared.sets(stored(unsettled.select("node").distinct(), "unsettled-nodes"))
     pairs = _possible_pairs(unsettled, sets, similarity).join(tried, ["a", "b"], "left_anti")
     links = stored(compared.confirm(stored(pairs, "pairs")), "confirmed")
     if links.isEmpty():

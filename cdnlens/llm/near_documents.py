@@ -195,7 +195,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
                 .select("a", "b", "left", "right")
                 .mapInArrow(_similar, "a bigint, b bigint")
             ),
-            sets.select("node", F.col("shingles").cast("array<bigint>").alias("shingles")),
+            lambda some: sets.join(some, "node", "left_semi").select(
+                "node", F.col("shingles").cast("array<bigint>").alias("shingles")
+            ),
         )
 
     return grouped(buckets, compare, SIMILARITY)
