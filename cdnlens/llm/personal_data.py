@@ -2,7 +2,8 @@
 
 Email addresses, IP addresses, card and phone numbers have exact patterns.
 Other values, such as passwords and access tokens, have no pattern that is both
-complete and precise. Candidates for those are judged by three weak labelers:
+complete and precise. Candidates for those are all values after an announcing
+word and all tokens of letters and digits. Three weak labelers judge them:
 a regular expression on the value's shape, a gazetteer of announcing words, and
 the characters around the value. Expectation-maximisation estimates how
 reliable each labeler is from how they agree over all candidates, and the
@@ -31,17 +32,32 @@ EMAIL = (
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A token of six characters or more that has a digit and is not only digits.
-CANDIDATE = (
-    r"(?<![^\s\x22'=:,;()<>\[\]])(?=[^\s\x22'=:,;()<>\[\]0-9]*+[0-9])"
-    r"(?=[^\s\x22'=:,;()<>\[\]A-Za-z]*+[A-Za-z])[^\s\x22'=:,;()<>\[\]]{6,}+"
+#: Words that mostly announce a secret or an identifier, and words that do so at times.
+PLAIN_WORDS = (
+    "password|passwd|passwort|contraseña|mot de passe|api[ _-]?key|access[ _-]?key|iban|passport|ssn"
 )
-#: Words that announce a secret or an identifier.
-GAZETTEER = (
-    r"(?i)(password|passwd|passwort|contraseña|mot de passe|secret|token|api[ _-]?key"
-    r"|access[ _-]?key|credential|iban|passport|ssn)[\s\x22'=:]{1,5}$"
+VAGUE_WORDS = "secret|token|credential"
+_AFTER_WORD = r"(?:\s(?:is|number|no\.?|nr\.?))?[\s\x22'=:]{1,5}"
+_ANNOUNCEMENT = f"(?i:{PLAIN_WORDS}|{VAGUE_WORDS}){_AFTER_WORD}"
+_TOKEN_CHAR = r"[^\s\x22'=:,;()<>\[\]]"
+#: Any value after an announcing word: an account number in groups, digits in groups, or a token.
+_ANNOUNCED = (
+    rf"(?=[pmacistPMACIST]){_ANNOUNCEMENT}"
+    r"(?:[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+    rf"|[0-9]++(?:[ -][0-9]++)++|{_TOKEN_CHAR}{{2,}}(?<!\.)(?:(?!{_TOKEN_CHAR})|(?=\.++(?!{_TOKEN_CHAR}))))"
+)
+#: A token of six characters or more with letters and digits, no part of an email address.
+#: One that ends in an announcing word is the name of the value after it.
+_MIXED = (
+    rf"(?<!{_TOKEN_CHAR})(?=[^\s\x22'=:,;()<>\[\]0-9]*+[0-9])"
+    rf"(?=[^\s\x22'=:,;()<>\[\]A-Za-z]*+[A-Za-z]){_TOKEN_CHAR}{{6,}}+"
+    f"(?<!(?i:{PLAIN_WORDS}|{VAGUE_WORDS}))"
+)
+CANDIDATE = f"{_ANNOUNCED}|{_MIXED}"
+SHAPE = (
+    r"^(?:[0-9a-f]{12,}|[0-9A-F]{12,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{8,}"
+    r"|[A-Z]{2}[0-9]{2}[A-Z0-9 -]{11,38}|[0-9][0-9 -]{5,}[0-9])$"
 )
-SHAPE = r"^(?:[0-9a-f]{12,}|[0-9A-F]{12,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{12,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$"
 CONTEXT = r"[=:]\s{0,2}[\x22']?$"
 
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -108,36 +124,65 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 LABELERS = ("shape", "gazetteer", "context")
-FEATURES = ("size", "digits", "case", "announced", "quoted")
+FEATURES = ("size", "digits", "case", "shape", "announced", "assigned", "quoted")
 
 
 def _votes(x: Column) -> list[Column]:
-    return [x["value"].rlike(SHAPE), x["before"].rlike(GAZETTEER), x["before"].rlike(CONTEXT)]
+    return [
+        x["value"].rlike(SHAPE),
+        x["before"].rlike(f"{_ANNOUNCEMENT}$"),
+        x["before"].rlike(CONTEXT),
+    ]
 
 
 def _features(x: Column) -> list[Column]:
     """Span features with at most ten values each."""
     value, size = x["value"], F.length(x["value"])
+    shape, announced, assigned = _votes(x)
+    plainly = x["before"].rlike(f"(?i:{PLAIN_WORDS}){_AFTER_WORD}$")
     return [
         F.least(size / 6, F.lit(9)).cast("int"),
         (F.length(_digits(value)) * 5 / size).cast("int"),
         value.rlike("[a-z]").cast("int") + 2 * value.rlike("[A-Z]").cast("int"),
-        x["before"].rlike(GAZETTEER).cast("int"),
+        shape.cast("int"),
+        announced.cast("int") + plainly.cast("int"),
+        assigned.cast("int"),
         x["before"].rlike(r"[\x22']$").cast("int"),
     ]
 
 
 def candidate_spans(text: Column) -> Column:
-    """Tokens that could be secrets: letters and digits mixed, no part of an email address."""
-    found = spans_of(text, CANDIDATE, text.rlike("[0-9]"))
-    return F.filter(found, lambda x: ~F.contains(x["value"], F.lit("@")))
+    """Values that could be secrets: every announced one, and tokens of letters and digits."""
+    found = F.transform(
+        spans_of(text, CANDIDATE, text.rlike(f"[0-9]|(?i:{PLAIN_WORDS}|{VAGUE_WORDS})")),
+        lambda x: F.struct(
+            x["start"],
+            x["end"],
+            F.regexp_replace(x["value"], f"^{_ANNOUNCEMENT}", "").alias("value"),
+            F.concat(x["before"], x["value"]).alias("before"),
+        ),
+    )
+    # The announcing words belong to what is before the value.
+    values = F.transform(
+        found,
+        lambda x: F.struct(
+            (x["end"] - F.length(x["value"])).alias("start"),
+            x["end"].alias("end"),
+            x["value"].alias("value"),
+            F.right(
+                F.left(x["before"], F.length(x["before"]) - F.length(x["value"])), F.lit(24)
+            ).alias("before"),
+        ),
+    )
+    announced = f"{_ANNOUNCEMENT}$"
+    return F.filter(values, lambda x: ~F.contains(x["value"], F.lit("@")) | x["before"].rlike(announced))
 
 
 def vote_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], tuple[int, ...], int]]:
     """How often each combination of votes and features occurs over all candidates.
 
-    The votes and features have few values, so the table has under 16,000 rows
-    however large the corpus is.
+    The votes follow from the features, which have few values, so the table has
+    under 6,000 rows however large the corpus is.
     """
     spans = evaluate_once(docs.select(candidate_spans(text_or_empty()).alias("spans")))
     x = F.col("x")
