@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,10 @@ _MIXED = (
     rf"(?=[^\s\x22'=:,;()<>\[\]A-Za-z]*+[A-Za-z]){_TOKEN_CHAR}{{6,}}+"
     f"(?<!(?i:{PLAIN_WORDS}|{VAGUE_WORDS}))"
 )
-CANDIDATE = f"{_ANNOUNCED}|{_MIXED}"
+#: Every announcing word contains one of these.
+_WORD_PARTS = (
+    "passw", "contrase", "mot de passe", "key", "iban", "passport", "ssn", "secret", "token", "credential"
+)
 SHAPE = (
     r"^(?:[0-9a-f]{12,}|[0-9A-F]{12,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{8,}"
     r"|[A-Z]{2}[0-9]{2}[A-Z0-9 -]{11,38}|[0-9][0-9 -]{5,}[0-9])$"
@@ -153,8 +157,15 @@ def _features(x: Column) -> list[Column]:
 
 def candidate_spans(text: Column) -> Column:
     """Values that could be secrets: every announced one, and tokens of letters and digits."""
+    # Most texts have no announcing word, and need no search for one at every character.
+    worded = F.exists(
+        F.array(F.lower(text)),
+        lambda low: reduce(Column.__or__, [F.contains(low, F.lit(w)) for w in _WORD_PARTS]),
+    )
     found = F.transform(
-        spans_of(text, CANDIDATE, text.rlike(f"[0-9]|(?i:{PLAIN_WORDS}|{VAGUE_WORDS})")),
+        F.when(worded, spans_of(text, f"{_ANNOUNCED}|{_MIXED}", F.lit(True))).otherwise(
+            spans_of(text, _MIXED, text.rlike("[0-9]"))
+        ),
         lambda x: F.struct(
             x["start"],
             x["end"],
