@@ -21,6 +21,7 @@ from cdnlens.plans import (
     capacity,
     deliveries,
     log_jobs,
+    networks,
     nightly,
     people,
     reports,
@@ -35,6 +36,7 @@ _MODULES = (
     storage,
     deliveries,
     capacity,
+    networks,
     nightly,
     people,
     sensors_words,

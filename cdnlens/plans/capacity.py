@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnlens.operators import capacity, clients
+from cdnlens.operators import capacity, clients, prefetch
 from cdnlens.plans.log_jobs import DISTINCT_REQUESTS_CTE, distinct_requests, edge_pop
 from cdnlens.sources.files import scan_day_partitions
 from cdnlens.sources.tables import read_table, table_path
@@ -45,6 +45,11 @@ def client_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.client_peak_rates(scan_day_partitions(spark, table_path(data_dir, "access_log")))
 
 
+def prefetch_rules(spark: SparkSession, data_dir: str, min_followed: int = 2) -> DataFrame:
+    """URLs that clients fetch within half an hour of another one, for fetching them ahead."""
+    return prefetch.prefetch_rules(read_table(spark, data_dir, "access_log"), min_followed)
+
+
 BILLING_BANDWIDTH_P95_SQL = "WITH " + DISTINCT_REQUESTS_CTE + r""",
 slots AS (
   SELECT day[1:6] AS month, second // 300 AS slot, sum(size) AS b,
@@ -121,3 +126,18 @@ SELECT ip, count(*) AS requests, max(inside) AS peak,
        min(time) FILTER (inside = top) AS peak_start
 FROM (SELECT *, max(inside) OVER (PARTITION BY ip) AS top FROM windows) GROUP BY ip
 """
+
+PREFETCH_RULES_SQL = """
+WITH kept AS (
+  SELECT url, ip, ua, epoch_ms(CAST(time AS TIMESTAMP)) // 1000 AS second, row_number() OVER () AS id
+  FROM access_log WHERE url IS NOT NULL AND day IS DISTINCT FROM '19700101'),
+totals AS (SELECT url, count(*) AS requests FROM kept GROUP BY url),
+pairs AS (
+  SELECT a.url, b.url AS next_url, count(DISTINCT a.id) AS followed
+  FROM kept a JOIN kept b ON a.ip IS NOT DISTINCT FROM b.ip AND a.ua IS NOT DISTINCT FROM b.ua
+    AND a.url <> b.url AND b.second BETWEEN a.second + 1 AND a.second + 1800
+  GROUP BY ALL HAVING followed >= 2)
+SELECT p.url, next_url, t.requests, followed, followed / t.requests AS confidence,
+       followed / t.requests / (n.requests / (SELECT count(*) FROM kept)) AS lift
+FROM pairs p JOIN totals t ON p.url = t.url JOIN totals n ON next_url = n.url
+"""

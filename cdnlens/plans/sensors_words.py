@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cdnlens.operators import tables as TB
+from cdnlens.operators.series import hourly_without_gaps
 from cdnlens.sources.tables import read_table
 
 # Every field as text; types are applied per column where a job needs them.
@@ -95,6 +96,17 @@ def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sensor_gaps_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sensor, hour, readings, value`` for every hour from a sensor's first reading to its last.
+
+    Readings without a sensor, a full time or a finite value are left out.
+    """
+    lines = _reading_lines(spark, data_dir, SENSOR_HEADER)
+    rows = lines.select(F.from_csv("value", SENSOR_TEXT_SCHEMA).alias("r")).select("r.*")
+    number = F.when(F.col("value").rlike(_NUMBER), F.col("value").try_cast("double"))
+    return hourly_without_gaps(rows.select("sensor", "ts", number.alias("value")))
+
+
 def comma_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.token_counts(read_table(spark, data_dir, "word_lines"))
 
@@ -134,6 +146,21 @@ SELECT sensor, TRY_CAST(substr(ts, 1, 10) AS DATE) AS day, count(*) AS readings,
 FROM typed WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
+SENSOR_GAPS_FILLED_SQL = "WITH " + _SENSOR_CTE + r""",
+hours AS (
+  SELECT sensor, epoch_ms(TRY_CAST(ts AS TIMESTAMP)) // 3600000 AS h, count(*) AS readings, avg(v) AS v
+  FROM typed
+  WHERE sensor IS NOT NULL AND isfinite(v) AND TRY_CAST(ts AS TIMESTAMP) IS NOT NULL
+    AND regexp_full_match(ts, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+  GROUP BY 1, 2),
+grid AS (SELECT sensor, unnest(range(min(h), max(h) + 1)) AS h FROM hours GROUP BY sensor)
+SELECT g.sensor, strftime(make_timestamp(g.h * 3600000000), '%Y-%m-%d %H:00:00') AS hour,
+       CASE WHEN a.h = g.h THEN a.readings ELSE 0 END AS readings,
+       CASE WHEN a.h = g.h THEN a.v ELSE a.v + (b.v - a.v) * (g.h - a.h) / (b.h - a.h) END AS value
+FROM grid g ASOF JOIN hours a ON g.sensor = a.sensor AND g.h >= a.h
+ASOF JOIN hours b ON g.sensor = b.sensor AND g.h <= b.h
+"""
+
 _WORDS_CTE = """
 words AS (
   SELECT unnest(CASE WHEN value = '' THEN ['']

@@ -7,6 +7,8 @@ from cdnlens.streaming import ingest as streaming
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
+    "prefetch_rules": (capacity.prefetch_rules, capacity.PREFETCH_RULES_SQL),
+    "sensor_gaps_filled": (sensors_words.sensor_gaps_filled, sensors_words.SENSOR_GAPS_FILLED_SQL),
     "extract_log_fields": (log_jobs.extract_log_fields, log_jobs.EXTRACT_LOG_FIELDS_SQL),
     "log_time_to_epoch": (log_jobs.log_time_to_epoch, log_jobs.LOG_TIME_TO_EPOCH_SQL),
     "normalize_log_time": (log_jobs.normalize_log_time, log_jobs.NORMALIZE_LOG_TIME_SQL),
