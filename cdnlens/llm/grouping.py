@@ -29,7 +29,10 @@ class Compared(NamedTuple):
     #: Takes pairs ``a, b`` and returns those that are similar enough.
     confirm: Callable[[DataFrame], DataFrame]
     #: Takes ``node`` and returns ``node, shingles``, the set that each is compared by.
-    sets: Callable[[DataFrame], DataFrame]
+    sets: Callable[[DataFrame], DataFrame] | None = None
+    #: ``node`` and columns that tell whether two nodes may be similar, and the SQL condition for
+    #: rows ``x`` and ``y`` of them. By default these are a few bits of each set.
+    outlines: tuple[DataFrame, str] | None = None
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -124,8 +127,15 @@ def _parities(sets: DataFrame) -> DataFrame:
     )
 
 
-def _possible_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different groups in a bucket that may be similar; none that is gets lost.
+def _possible_by_parity(similarity: float) -> str:
+    """Whether rows ``x`` and ``y`` of parities may be of similar sets; always so if they are."""
+    apart = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(PARITY_WORDS))
+    # Sets of similarity s differ in (1 - s) / (1 + s) of their summed sizes at most.
+    return f"{apart} <= (x.size + y.size) * {(1 - similarity) / (1 + similarity)} + 1e-6"
+
+
+def _possible_pairs(members: DataFrame, outlines: DataFrame, possible: str) -> DataFrame:
+    """Pairs of different groups in a bucket whose outlines meet the condition ``possible``.
 
     ``members`` has ``bucket, node, group``. Large buckets are cut into blocks,
     and each pair of blocks is compared by itself.
@@ -133,24 +143,21 @@ def _possible_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> D
     sizes = members.groupBy("bucket").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK_NODES).cast("int").alias("blocks")
     )
-    placed = members.join(sizes, "bucket").join(_parities(sets), "node")
+    placed = members.join(sizes, "bucket").join(outlines, "node")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    placed = stored(placed, "members-with-parities")
+    placed = stored(placed, "members-with-outlines")
     left = placed.select(
         "*", F.explode(F.expr("sequence(block, blocks - 1)")).alias("other")
     ).withColumnRenamed("block", "first").withColumnRenamed("other", "second")
     right = placed.select("*", F.explode(F.expr("sequence(0, block)")).alias("first"))
     right = right.withColumnRenamed("block", "second").drop("blocks")
     x, y = left.drop("blocks").alias("x"), right.alias("y")
-    apart = " + ".join(f"bit_count(x.p{k} ^ y.p{k})" for k in range(PARITY_WORDS))
-    # Sets of similarity s differ in (1 - s) / (1 + s) of their summed sizes at most.
-    most = f"(x.size + y.size) * {(1 - similarity) / (1 + similarity)} + 1e-6"
     keys = " AND ".join(f"x.{c} = y.{c}" for c in ("bucket", "first", "second"))
     pairs = x.join(
         y,
         F.expr(
             f"{keys} AND x.group <> y.group AND (x.first < x.second OR x.node < y.node)"
-            f" AND {apart} <= {most}"
+            f" AND {possible}"
         ),
     )
     return _toward_smaller(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
@@ -192,8 +199,11 @@ def grouped(
     )
     if unsettled.isEmpty():
         return groups
-    sets = compared.sets(stored(unsettled.select("node").distinct(), "unsettled-nodes"))
-    pairs = _possible_pairs(unsettled, sets, similarity).join(tried, ["a", "b"], "left_anti")
+    outlines = compared.outlines
+    if outlines is None:
+        sets = compared.sets(stored(unsettled.select("node").distinct(), "unsettled-nodes"))
+        outlines = _parities(sets), _possible_by_parity(similarity)
+    pairs = _possible_pairs(unsettled, *outlines).join(tried, ["a", "b"], "left_anti")
     links = stored(compared.confirm(stored(pairs, "pairs")), "confirmed")
     if links.isEmpty():
         return groups
