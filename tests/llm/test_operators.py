@@ -216,7 +216,7 @@ def test_buckets_with_many_groups_are_settled(spark):
         return spark.createDataFrame(close, "a bigint, b bigint")
 
     buckets = table.select(F.lit(1).cast("bigint").alias("bucket"), "node")
-    found = grouping.grouped(buckets, lambda _: grouping.Compared(confirm, table), 0.8).collect()
+    found = grouping.grouped(buckets, lambda _: grouping.Compared(confirm, lambda _: table), 0.8).collect()
     assert {r["node"]: r["root"] for r in found} == {x: x // 10 * 10 for x in sets if x % 10}
 
 
