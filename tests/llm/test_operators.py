@@ -20,6 +20,7 @@ from cdnlens.llm import (
     packing,
     page_text,
     personal_data,
+    shared,
     toxicity,
 )
 
@@ -251,6 +252,17 @@ def test_one_of_similar_lines_stays(spark):
     assert texts == {1: f"{line}\nshort", 2: prose(3, 9), 3: None, None: rows[3][1]}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f for f in str(disk.getAllFiles().mkString(" ")).split() if "shuffle_" in f}
+
+    before = shuffled()
+    table = shared.stored(spark.range(1000).repartition(4, "id"), "numbers")
+    assert shuffled() <= before and table.count() == 1000
+
+
 def test_lines_have_a_bucket_for_each_of_sixteen_bands(spark):
     docs = spark.createDataFrame([(1, prose(60, 9))], "doc_id int, text string")
     found = near_lines._bands(docs).select(F.explode("bands").alias("bucket"))
