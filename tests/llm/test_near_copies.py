@@ -1,10 +1,13 @@
 """Near copies of lines and documents against comparing every pair; all texts are made up."""
 
+import os
 import random
 from itertools import combinations
 
+from cdnlens.llm import near_lines
 from cdnlens.llm.near_documents import near_duplicates
 from cdnlens.llm.near_lines import without_repeated_lines
+from cdnlens.llm.shared import stored, stored_alone
 
 
 def classes(sets, limit=0.8):
@@ -61,3 +64,21 @@ def test_lines_stay_as_by_comparing_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
     kept = {r["doc_id"] for r in without_repeated_lines(docs).collect() if r["text"]}
     assert kept == set(expected.values()) and 8 <= len(kept) < len(lines)
+
+
+def test_lines_are_dealt_out_once_for_their_signatures(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother line")], "doc_id bigint, text string")
+    plan = near_lines._bands(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_tables_used_on_the_way_are_removed(spark):
+    tables = []
+
+    def build():
+        tables.append(stored(spark.range(5), "numbers"))
+        return tables[0].where("id > 2")
+
+    left = stored_alone(spark, "large-numbers", build)
+    folder = os.path.dirname(tables[0].inputFiles()[0].removeprefix("file://"))
+    assert not os.path.exists(folder) and sorted(r["id"] for r in left.collect()) == [3, 4]
