@@ -1,11 +1,11 @@
 """The main text of web pages, by differencing of neighbouring pages and markup.
 
-A page's text is cut into blocks. What stands in menus, footers, adverts and
-other marked furniture is left out. Every page is then set beside the page of
-the same host whose URL path is nearest: the blocks of both are
-aligned by their longest common subsequence, and the shared ones are the
-template. Markup protects an article: its blocks are never template, and where
-it holds most of the text, it is the text.
+A page's text is cut into blocks. Every page is set beside the page of the same
+host whose URL path is nearest: the blocks of both are aligned by their longest
+common subsequence, and the shared ones are the template. Markup protects an
+article: its blocks are never template. It also has the last word on what is
+left: menus, footers, adverts and other marked furniture go even where no
+other page shares them, and so does text beside an article that holds most of it.
 """
 
 from __future__ import annotations
@@ -61,21 +61,24 @@ def marks_furniture(name: str) -> bool:
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, in_article)`` for every block outside furniture."""
+    """Collects ``(text, in_article, in_furniture)`` for every block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, bool]] = []
+        self.found: list[tuple[str, bool, bool]] = []
         self._stack: list[tuple[str, bool, bool]] = []
         self._parts: list[str] = []
+        self._furniture: list[str] = []
 
     def _state(self) -> tuple[bool, bool]:
         return self._stack[-1][1:] if self._stack else (False, False)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.found.append((text, self._state()[1]))
-        self._parts = []
+            self.found.append((text, self._state()[1], False))
+        if text := " ".join("".join(self._furniture).split()):
+            self.found.append((text, False, True))
+        self._parts, self._furniture = [], []
 
     def _close(self, tag: str) -> None:
         for k in range(len(self._stack) - 1, -1, -1):
@@ -115,20 +118,20 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
-            self._parts.append(data)
+        (self._furniture if self._state()[0] else self._parts).append(data)
 
 
 class Page(NamedTuple):
-    """The blocks of a page outside its furniture, and which of them are in a marked article."""
+    """The blocks of a page, and which of them are in a marked article or in furniture."""
 
     blocks: list[str]
     in_article: list[bool]
+    in_furniture: list[bool]
 
     @property
     def settled(self) -> bool:
-        """Whether the article holds most of the text, so that it is the main text."""
-        sizes = [len(x) for x in self.blocks]
+        """Whether the article holds most of the text, so that nothing beside it is main text."""
+        sizes = [0 if f else len(x) for x, f in zip(self.blocks, self.in_furniture)]
         return 2 * sum(n for n, inside in zip(sizes, self.in_article) if inside) > sum(sizes)
 
     def outside(self) -> list[str]:
@@ -137,13 +140,13 @@ class Page(NamedTuple):
     def text(self, template: set[int]) -> str:
         """The main text; ``template`` numbers the blocks outside the article that are not part of it."""
         outside = iter(range(len(self.blocks)))
+        own = [inside or next(outside) not in template for inside in self.in_article]
         if self.settled:
-            kept = self.in_article
-        else:
-            kept = [inside or next(outside) not in template for inside in self.in_article]
+            own = [x and inside for x, inside in zip(own, self.in_article)]
+        content = [not furniture for furniture in self.in_furniture]
+        blocks = [x for x, *stays in zip(self.blocks, own, content) if all(stays)]
         # A page that shares everything is a copy of its neighbour, not a template.
-        blocks = [x for x, stays in zip(self.blocks, kept) if stays]
-        return "\n\n".join(blocks or self.blocks)
+        return "\n\n".join(blocks or [x for x, stays in zip(self.blocks, content) if stays])
 
 
 def read_page(html: str | None) -> Page:
@@ -151,7 +154,7 @@ def read_page(html: str | None) -> Page:
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return Page([text for text, _ in parser.found], [inside for _, inside in parser.found])
+    return Page(*([block[k] for block in parser.found] for k in range(3)))
 
 
 def _rows_of_bits(a: Sequence, b: Sequence) -> Iterator[int]:
@@ -204,17 +207,16 @@ def _digest(line: str) -> int:
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether markup settles each page, and its lines outside the article as hashes."""
+    """The lines of each page outside its article, as hashes."""
     for batch in text_slices(batches, "html"):
         found = [read_page(html) for html in batch.column("html").to_pylist()]
         lines = [[_digest(x) for x in page.outside()] for page in found]
         yield pa.record_batch(
             [
                 *(batch.column(c) for c in ("page", "host", "path")),
-                pa.array([page.settled for page in found], pa.bool_()),
                 pa.array(lines, pa.list_(pa.int64())),
             ],
-            ["page", "host", "path", "settled", "lines"],
+            ["page", "host", "path", "lines"],
         )
 
 
@@ -286,16 +288,10 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     return placed.select(F.col("here.page").alias("page"), other.alias("other")).where("other IS NOT NULL")
 
 
-def main_text(pages: DataFrame) -> DataFrame:
-    """The main text of every page: ``page_id, url, text, n_chars``.
-
-    Blocks are separated by an empty line. Pages with null or empty html have
-    an empty text. Pages without a URL are neighbours of each other. Rows stay
-    as they are, repeated or not, and equal rows have equal texts; other
-    columns are ignored.
-    """
+def _addressed(pages: DataFrame) -> DataFrame:
+    """``pages`` with a key for each different page, its host and its path."""
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"^[a-z]+://|[?#].*$", "")
-    keyed = pages.select(
+    return pages.select(
         F.col("page_id").cast("bigint"),
         "url",
         "html",
@@ -303,25 +299,39 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.lower(F.substring_index(address, "/", 1)).alias("host"),
         F.regexp_replace(address, r"^[^/]*", "").alias("path"),
     )
+
+
+def _templates(addressed: DataFrame) -> DataFrame:
+    """``page, template``: the lines outside its article that each page shares with its nearest one."""
     outlines = stored(
-        keyed.select("page", "host", "path", "html").mapInArrow(
-            _outline, "page bigint, host string, path string, settled boolean, lines array<bigint>"
+        addressed.select("page", "host", "path", "html").mapInArrow(
+            _outline, "page bigint, host string, path string, lines array<bigint>"
         ),
         "page-outlines",
     )
-    lines = outlines.dropDuplicates(["page"])
-    open_pages = lines.where("NOT settled").select("page", "lines")
-    pairs = open_pages.join(_neighbours(outlines), "page").join(
+    lines = outlines.dropDuplicates(["page"]).select("page", "lines")
+    pairs = lines.join(_neighbours(outlines), "page").join(
         lines.select(F.col("page").alias("other"), F.col("lines").alias("others")), "other"
     )
-    template = stored(
+    return stored(
         pairs.select("page", "lines", "others").mapInArrow(_shared, "page bigint, template array<int>"),
         "page-templates",
     )
-    found = keyed.join(template, "page", "left").select("page_id", "url", "html", "template")
-    return found.mapInArrow(_extract, "page_id bigint, url string, text string").withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+
+
+def main_text(pages: DataFrame) -> DataFrame:
+    """The main text of every page: ``page_id, url, text, n_chars``.
+
+    Blocks are separated by an empty line. Pages with null or empty html have
+    an empty text. Pages without a URL are neighbours of each other. Rows stay
+    as they are, repeated or not, and equal rows have equal texts; other
+    columns are ignored.
+    """
+    addressed = _addressed(pages)
+    found = addressed.join(_templates(addressed), "page", "left")
+    return found.select("page_id", "url", "html", "template").mapInArrow(
+        _extract, "page_id bigint, url string, text string"
+    ).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,11 @@ def test_large_hosts_repeated_and_odd_pages(spark):
     twice = spark.createDataFrame([(1, "http://h.org/", PLAIN.format("one"), "")] * 2, SCHEMA)
     assert [r["text"] for r in page_text.main_text(twice).collect()] == ["Site name\n\none\n\nImprint text"] * 2
     assert page_text.main_text(twice.limit(0)).count() == 0
+
+
+def test_marked_pages_are_compared_with_their_neighbours_too(spark):
+    html = "<nav>Home</nav><article><p>{0}</p></article><footer>Page {0}</footer><div>Imprint</div>"
+    rows = [(k, f"http://h.org/a/{k}", html.format(f"story {k}"), "") for k in (1, 2)]
+    pages = page_text._addressed(spark.createDataFrame(rows, SCHEMA))
+    assert [r["template"] for r in page_text._templates(pages).collect()] == [[0, 2], [0, 2]]
+    assert texts(spark, [r[:3] for r in rows]) == {1: "story 1", 2: "story 2"}
