@@ -35,9 +35,9 @@ def take_in_batch(
     batch has lines for. Running a batch again changes nothing.
     """
     shipped = lines.select("file", "line_no", "value").distinct()
-    records, rejects = accepted_raw_records(
-        shipped, "quarantine", tz, [*ACCESS_LOG_COLUMNS, "file"]
-    )
+    records, _ = accepted_raw_records(shipped, "quarantine", tz, [*ACCESS_LOG_COLUMNS, "file"])
+    # Copies of rejected lines go after the check, so that few lines are shuffled.
+    rejects = accepted_raw_records(lines, "quarantine", tz)[1].distinct()
     records = records.withColumn("ship_day", ship_day()).drop("file")
     _replace_parts(records.hint("rebalance", "day", "ship_day"), f"{root}/access", "day", "ship_day")
     _replace_parts(rejects.withColumn("ship_day", ship_day()), f"{root}/rejects", "ship_day")
