@@ -4,6 +4,8 @@ import os
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from cdnlens.llm import near_lines
 from cdnlens.llm.near_documents import near_duplicates
 from cdnlens.llm.near_lines import without_repeated_lines
@@ -82,3 +84,22 @@ def test_tables_used_on_the_way_are_removed(spark):
     left = stored_alone(spark, "large-numbers", build)
     folder = os.path.dirname(tables[0].inputFiles()[0].removeprefix("file://"))
     assert not os.path.exists(folder) and sorted(r["id"] for r in left.collect()) == [3, 4]
+
+
+def test_outlines_tell_lines_apart_that_only_resemble_each_other(spark):
+    # Made-up variants of one line, each about 0.65 similar to the others, and two near copies.
+    rng = random.Random(13)
+    original = words(rng, 30)
+    lines = []
+    for k in range(60):
+        changed = list(original)
+        changed[k % 10 :: 10] = words(rng, 3)
+        lines.append(" ".join(changed))
+    lines.append(lines[0] + " x")
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    outlines = near_lines._outlines(stored(near_lines._bands(docs), "bands"))
+    x, y = outlines.table.alias("x"), outlines.table.alias("y")
+    possible = x.join(y, F.expr(f"x.node < y.node AND {outlines.possible}")).select("x.node", "y.node")
+    sets = [{x[k : k + 4] for k in range(len(x) - 3)} for x in lines]
+    alike = sum(len(a & b) >= 0.8 * len(a | b) for a, b in combinations(sets, 2))
+    assert 1 <= alike <= possible.count() < 200
