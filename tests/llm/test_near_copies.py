@@ -4,9 +4,10 @@ import os
 import random
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cdnlens.llm import near_lines
+from cdnlens.llm import grouping, near_lines
 from cdnlens.llm.near_documents import near_duplicates
 from cdnlens.llm.near_lines import without_repeated_lines
 from cdnlens.llm.shared import stored, stored_alone
@@ -103,3 +104,26 @@ def test_outlines_tell_lines_apart_that_only_resemble_each_other(spark):
     sets = [{x[k : k + 4] for k in range(len(x) - 3)} for x in lines]
     alike = sum(len(a & b) >= 0.8 * len(a | b) for a, b in combinations(sets, 2))
     assert 1 <= alike <= possible.count() < 200
+
+
+def test_near_copies_are_joined_without_comparing_every_pair(spark, monkeypatch):
+    # Made-up copies of one line, each with another word changed.
+    rng = random.Random(14)
+    original = words(rng, 48)
+    lines = [" ".join([*original[:k], "changed", *original[k + 1 :]]) for k in range(48)]
+    compared, confirmed = [], near_lines._confirmed
+
+    def counted(sets, pairs):
+        compared.append(pairs.count())
+        return confirmed(sets, pairs)
+
+    monkeypatch.setattr(near_lines, "_confirmed", counted)
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    assert without_repeated_lines(docs).first()["text"] == lines[0]
+    assert 47 <= sum(compared) < 48 * 47 / 2 / 2
+
+
+def test_differing_bits_are_counted_in_negative_numbers_too():
+    x, y = np.array([-1, 5, -(2**63)]), np.array([0, -5, 1])
+    expected = [bin((a ^ b) % 2**64).count("1") for a, b in zip(x.tolist(), y.tolist())]
+    assert grouping._differing(x, y).tolist() == expected
