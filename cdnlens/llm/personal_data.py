Personal data: test characters of tokens and addresses in one lookup (op4_pii)

Symptom: Searching texts for secrets used most of the CPU time of the personal data search.
Evidence: Stack samples of the token search were nearly all in the regex engine's chained tests of one character, one for each range or \s in a class.
Fix: The classes that are tested at every character list single characters, which the engine looks up in one table. They match the same characters as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 962 -> 301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7977 -> 1834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.07 GB, longest task 96 -> 47 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 235 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +26,14 @@ from cdnlens.llm.shared import text_or_empty
 from cdnlens.operators.layout import evaluate_once
 from cdnlens.sources.tables import read_table
 
+# Classes that are tested at every character list single characters: Java looks
+# those up in one table, while each range or \s in a class is one more test.
+_LETTERS, _DIGITS = string.ascii_letters, string.digits
+_HOST_CHAR = f"[{_LETTERS}{_DIGITS}-]"
+_MAILBOX_CHAR = f"[{_LETTERS}{_DIGITS}._%+-]"
 # The patterns are possessive, and start a match only where a run of their
 # characters starts or the previous match ended, so a long run is read once.
-EMAIL = (
-    r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-)
+EMAIL = rf"(?:\G|(?<!{_MAILBOX_CHAR})){_MAILBOX_CHAR}++@{_HOST_CHAR}++(?:\.{_HOST_CHAR}++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
@@ -40,7 +44,9 @@ PLAIN_WORDS = (
 VAGUE_WORDS = "secret|token|credential"
 _AFTER_WORD = r"(?:\s(?:is|number|no\.?|nr\.?))?[\s\x22'=:]{1,5}"
 _ANNOUNCEMENT = f"(?i:{PLAIN_WORDS}|{VAGUE_WORDS}){_AFTER_WORD}"
-_TOKEN_CHAR = r"[^\s\x22'=:,;()<>\[\]]"
+#: White space and the marks that end a token.
+_BREAKS = r"\t\n\x0B\f\r\x20\x22'=:,;()<>\[\]"
+_TOKEN_CHAR = f"[^{_BREAKS}]"
 #: Any value after an announcing word: an account number in groups, digits in groups, or a token.
 _ANNOUNCED = (
     rf"(?=[pmacistPMACIST]){_ANNOUNCEMENT}"
@@ -50,8 +56,8 @@ _ANNOUNCED = (
 #: A token of six characters or more with letters and digits, no part of an email address.
 #: One that ends in an announcing word is the name of the value after it.
 _MIXED = (
-    rf"(?<!{_TOKEN_CHAR})(?=[^\s\x22'=:,;()<>\[\]0-9]*+[0-9])"
-    rf"(?=[^\s\x22'=:,;()<>\[\]A-Za-z]*+[A-Za-z]){_TOKEN_CHAR}{{6,}}+"
+    f"(?<!{_TOKEN_CHAR})(?=[^{_BREAKS}{_DIGITS}]*+[{_DIGITS}])"
+    f"(?=[^{_BREAKS}{_LETTERS}]*+[{_LETTERS}]){_TOKEN_CHAR}{{6,}}+"
     f"(?<!(?i:{PLAIN_WORDS}|{VAGUE_WORDS}))"
 )
 #: Every announcing word contains one of these.

@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pytest
+
+from cdnlens.llm import personal_data as patterns
 from cdnlens.llm.personal_data import personal_data
 
 SECRETS = [
@@ -79,3 +82,21 @@ def test_base_spans_equal_a_direct_search(spark):
         expected = ",".join(base_spans(texts[r["doc_id"]] or ""))
         assert r["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest()
         assert ",".join(s for s in r["spans"].split(",") if not s.startswith("secret")) == expected
+
+
+@pytest.mark.parametrize("pattern", [patterns.EMAIL, patterns._MIXED])
+def test_classes_tested_at_every_character_hold_no_ranges(pattern):
+    classes = re.findall(r"\[\^?((?:\\.|[^\]\\])+)\]", pattern.split("(?i:")[0])
+    assert classes
+    assert not [c for c in classes if re.search(r"\\[sdw]|[A-Za-z0-9]-[A-Za-z0-9]", c)]
+
+
+def test_white_space_and_marks_end_a_token(spark):
+    # Made-up tokens; a no-break space and a letter beyond ASCII are part of one.
+    ends = "\t\n\x0b\f\r \"'=:,;()<>[]"
+    inside = "\x1c\x85\xa0\u2003é{}|/"
+    rows = [(i, f"ab12cd{c}ef34gh") for i, c in enumerate(ends + inside)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    spans = patterns.candidate_spans(docs["text"])
+    found = {r[0]: [(x["start"], x["end"]) for x in r[1]] for r in docs.select("doc_id", spans).collect()}
+    assert found == {i: [(0, 6), (7, 13)] if i < len(ends) else [(0, 13)] for i in range(len(rows))}
