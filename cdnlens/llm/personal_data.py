@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdnlens.llm.shared import text_or_empty
+from cdnlens.llm.shared import stored, text_or_empty
 from cdnlens.operators.layout import evaluate_once
 from cdnlens.sources.tables import read_table
 
@@ -108,6 +108,8 @@ def spans_of(text: Column, pattern: str, possible: Column) -> Column:
     return F.when(possible, found).otherwise(F.array().cast(SPAN))
 
 
+#: The kinds that have exact patterns, in the order in which they are listed.
+BASE_KINDS = ("email", "ip", "card", "phone")
 _IP_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -115,9 +117,11 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def base_spans(text: Column) -> dict[str, Column]:
-    """Exact matches of each kind, in the order in which kinds are listed."""
-    digit = text.rlike("[0-9]")
+def base_spans(text: Column, digit: Column) -> dict[str, Column]:
+    """Exact matches of each of ``BASE_KINDS``.
+
+    ``digit`` tells whether the text has one.
+    """
     ips = spans_of(text, IP, digit)
     cards = spans_of(text, CARD, digit)
     phones = spans_of(text, PHONE, F.contains(text, F.lit("+")))
@@ -161,8 +165,11 @@ def _features(x: Column) -> list[Column]:
     ]
 
 
-def candidate_spans(text: Column) -> Column:
-    """Values that could be secrets: every announced one, and tokens of letters and digits."""
+def candidate_spans(text: Column, digit: Column) -> Column:
+    """Values that could be secrets: every announced one, and tokens of letters and digits.
+
+    ``digit`` tells whether the text has one.
+    """
     # Most texts have no announcing word, and need no search for one at every character.
     worded = F.exists(
         F.array(F.lower(text)),
@@ -170,7 +177,7 @@ def candidate_spans(text: Column) -> Column:
     )
     found = F.transform(
         F.when(worded, spans_of(text, f"{_ANNOUNCED}|{_MIXED}", F.lit(True))).otherwise(
-            spans_of(text, _MIXED, text.rlike("[0-9]"))
+            spans_of(text, _MIXED, digit)
         ),
         lambda x: F.struct(
             x["start"],
@@ -195,24 +202,37 @@ def candidate_spans(text: Column) -> Column:
     return F.filter(values, lambda x: ~F.contains(x["value"], F.lit("@")) | x["before"].rlike(announced))
 
 
-def vote_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], tuple[int, ...], int]]:
+def found_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the places of each kind's spans, and ``candidates`` with their features.
+
+    The values themselves are left out.
+    """
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    # A column of its own, so that each text is tested once.
+    texts = texts.withColumn("digit", F.col("text").rlike("[0-9]"))
+    text, digit = F.col("text"), F.col("digit")
+    base = base_spans(text, digit)
+    places = [
+        F.transform(base[kind], lambda x: F.struct(x["start"], x["end"])).alias(kind) for kind in BASE_KINDS
+    ]
+    candidates = F.transform(
+        candidate_spans(text, digit),
+        lambda x: F.struct(x["start"], x["end"], F.array(*_features(x)).alias("features")),
+    )
+    return texts.select("doc_id", *places, candidates.alias("candidates"))
+
+
+def vote_counts(found: DataFrame) -> list[tuple[tuple[int, ...], tuple[int, ...], int]]:
     """How often each combination of votes and features occurs over all candidates.
 
     The votes follow from the features, which have few values, so the table has
     under 6,000 rows however large the corpus is.
     """
-    spans = evaluate_once(docs.select(candidate_spans(text_or_empty()).alias("spans")))
-    x = F.col("x")
     rows = (
-        spans.select(F.explode("spans").alias("x"))
-        .groupBy(
-            F.array(*[v.cast("int") for v in _votes(x)]).alias("votes"),
-            F.array(*_features(x)).alias("features"),
-        )
-        .count()
-        .collect()
+        found.select(F.explode("candidates.features").alias("features")).groupBy("features").count().collect()
     )
-    return sorted((tuple(r["votes"]), tuple(r["features"]), r["count"]) for r in rows)
+    at = [FEATURES.index(name) for name in ("shape", "announced", "assigned")]
+    return sorted((tuple(min(f[k], 1) for k in at), tuple(f), n) for f, n in rows)
 
 
 def labeler_reliability(counts: list, rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -269,10 +289,10 @@ def span_classifier(counts: list) -> tuple[float, list[dict[int, float]]]:
 def _is_secret(x: Column, model: tuple[float, list[dict[int, float]]]) -> Column:
     odds, weights = model
     total = F.lit(odds)
-    for feature, by_value in zip(_features(x), weights, strict=True):
+    for k, by_value in enumerate(weights):
         chosen = F.lit(0.0)
         for value, weight in by_value.items():
-            chosen = F.when(feature == value, F.lit(weight)).otherwise(chosen)
+            chosen = F.when(x["features"][k] == value, F.lit(weight)).otherwise(chosen)
         total = total + chosen
     return total > 0
 
@@ -288,34 +308,27 @@ def personal_data(docs: DataFrame) -> DataFrame:
     no spans; rows stay as they are, repeated or not, and other columns are
     ignored.
     """
-    docs = docs.select("doc_id", "text")
-    model = span_classifier(vote_counts(docs))
-    text = text_or_empty()
-    base = base_spans(text)
-    found = evaluate_once(
-        docs.select(
-            "doc_id",
-            *[spans.alias(kind) for kind, spans in base.items()],
-            F.filter(candidate_spans(text), lambda x: _is_secret(x, model)).alias("candidates"),
-        )
-    )
-    every = F.concat(*base)
-    free = F.filter(
+    # Stored, as the classifier must be trained on all candidates before it judges them.
+    found = stored(found_spans(docs), "personal-data-places")
+    model = span_classifier(vote_counts(found))
+    every = F.concat(*BASE_KINDS)
+    secret = F.filter(
         "candidates",
-        lambda x: ~F.exists(every, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])),
+        lambda x: _is_secret(x, model)
+        & ~F.exists(every, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])),
     )
 
     def listed(kind: str, spans: str) -> Column:
         return F.transform(spans, lambda x: F.concat_ws(":", F.lit(kind), x["start"], x["end"]))
 
-    found = evaluate_once(found.select("*", free.alias("secret")))
-    of_base = F.concat_ws(",", F.concat(*[listed(kind, kind) for kind in base]))
+    found = evaluate_once(found.select("*", secret.alias("secret")))
+    of_base = F.concat_ws(",", F.concat(*[listed(kind, kind) for kind in BASE_KINDS]))
     return found.select(
         "doc_id",
-        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in (*base, "secret")],
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in (*BASE_KINDS, "secret")],
         F.sha2(of_base, 256).alias("base_sha256"),
         F.concat_ws(
-            ",", F.concat(*[listed(kind, kind) for kind in (*base, "secret")])
+            ",", F.concat(*[listed(kind, kind) for kind in (*BASE_KINDS, "secret")])
         ).alias("spans"),
     )
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cdnlens.llm import personal_data as patterns
 from cdnlens.llm.personal_data import personal_data
@@ -97,6 +98,13 @@ def test_white_space_and_marks_end_a_token(spark):
     inside = "\x1c\x85\xa0\u2003é{}|/"
     rows = [(i, f"ab12cd{c}ef34gh") for i, c in enumerate(ends + inside)]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
-    spans = patterns.candidate_spans(docs["text"])
+    spans = patterns.candidate_spans(docs["text"], F.lit(True))
     found = {r[0]: [(x["start"], x["end"]) for x in r[1]] for r in docs.select("doc_id", spans).collect()}
     assert found == {i: [(0, 6), (7, 13)] if i < len(ends) else [(0, 13)] for i in range(len(rows))}
+
+
+def test_texts_are_searched_once(spark):
+    docs = spark.createDataFrame([(1, "token = k3y9x8w7v6u5")], "doc_id int, text string")
+    plan = personal_data(docs)._jdf.queryExecution().executedPlan().toString()
+    # The result comes from the places found before, not from the texts.
+    assert "candidates" in plan and "regexp_extract_all" not in plan and "text" not in plan
