Personal data: look for addresses and cards only where they can be (op4_pii)

Symptom: Every text with a digit in it was searched twice each for IP addresses and card numbers, and each plain number was kept as a possible card until its digits were counted.
Evidence: On 0.1 GB these two searches took about 10 and 7 CPU seconds when run alone, against 3 and 2 for email addresses and phone numbers.
Fix: A text is searched for addresses only if it has four numbers joined by dots, and for cards only if it has sixteen digits in a row or in groups. Every match has those, so the results stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 962 -> 301 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7977 -> 1834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.07 GB, longest task 96 -> 47 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 235 -> 167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,6 +36,9 @@ _MAILBOX_CHAR = f"[{_LETTERS}{_DIGITS}._%+-]"
 EMAIL = rf"(?:\G|(?<!{_MAILBOX_CHAR})){_MAILBOX_CHAR}++@{_HOST_CHAR}++(?:\.{_HOST_CHAR}++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
+#: What a text with an IP address or a card number has; most texts with other numbers lack it.
+DOTTED_NUMBERS = r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"
+SIXTEEN_DIGITS = r"[0-9](?:[\x20-]?[0-9]){15}"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Words that mostly announce a secret or an identifier, and words that do so at times.
 PLAIN_WORDS = (
@@ -122,8 +125,8 @@ def base_spans(text: Column, digit: Column) -> dict[str, Column]:
 
     ``digit`` tells whether the text has one.
     """
-    ips = spans_of(text, IP, digit)
-    cards = spans_of(text, CARD, digit)
+    ips = spans_of(text, IP, digit & text.rlike(DOTTED_NUMBERS))
+    cards = spans_of(text, CARD, digit & text.rlike(SIXTEEN_DIGITS))
     phones = spans_of(text, PHONE, F.contains(text, F.lit("+")))
     return {
         "email": spans_of(text, EMAIL, F.contains(text, F.lit("@"))),

@@ -108,3 +108,18 @@ def test_texts_are_searched_once(spark):
     plan = personal_data(docs)._jdf.queryExecution().executedPlan().toString()
     # The result comes from the places found before, not from the texts.
     assert "candidates" in plan and "regexp_extract_all" not in plan and "text" not in plan
+
+
+@pytest.mark.parametrize(
+    ("text", "address", "card"),
+    [
+        ("in 2024, 3.14 or version 1.2.3", False, False),
+        ("1234 5678 9012 345", False, False),
+        ("at 10.0.0.1", True, False),
+        ("001.002.003.004.", True, False),
+        ("4111 1111-11111111", False, True),
+    ],
+)
+def test_only_texts_with_such_numbers_are_searched_for_addresses_and_cards(text, address, card):
+    assert bool(re.search(patterns.DOTTED_NUMBERS, text)) == address
+    assert bool(re.search(patterns.SIXTEEN_DIGITS, text)) == card
